@@ -9,10 +9,9 @@ partition is sorted, and a row's position is
     rows of its group in earlier partitions + its offset inside the partition.
 
 The per-(group, partition) counts form a table of at most
-``partitions + groups`` rows.  Identical sub-plans share one exchange, so the
-range shuffle runs once and both branches see the same partition contents; the
-explicit partition count keeps adaptive execution from coalescing it
-differently in the two branches.
+``partitions + groups`` rows.  Range boundaries come from a random sample, so
+the sorted, id-tagged rows are written once to the checkpoint folder and both
+the counts and the final join read that same copy.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sharewise.operators.checkpoints import materialize
 from sharewise.operators.joins import attach
 
 
@@ -48,6 +48,7 @@ def positions(
         .withColumn("_row_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_row_id"), 33))
     )
+    tagged = materialize(tagged)
     chunks = tagged.groupBy(*group, "_part").agg(
         F.min("_row_id").alias("_first_id"), F.count(F.lit(1)).alias("_chunk_rows")
     )

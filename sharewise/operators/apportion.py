@@ -125,6 +125,11 @@ def rounding_steps(
     group = list(group)
     values = list(values)
     base_cols = totals.columns
+    if not group:
+        # One group over all rows: a constant key keeps the same plan shape.
+        totals = totals.withColumn("_whole", F.lit(0))
+        group = ["_whole"]
+        bounded_groups = True
 
     rows, keys = _prepared(totals, group, values, total, units, method, bounded_groups)
     t = F.col(total)

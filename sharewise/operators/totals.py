@@ -72,18 +72,43 @@ def feature_totals(
     if customs:
         return _custom_totals(df, rules, features, id_col, measure, by)
 
-    sums = [f for f in features if rules[f] == SUM]
-    counts = [f for f in features if rules[f] == COUNT]
-    distinct = [f for f in features if rules[f] == COUNT_DISTINCT]
     long = long_form(df, features, carry=[*by, id_col, measure])
+    return long_totals(long, {f: rules[f] for f in features}, id_col=id_col, measure=measure, by=by)
+
+
+def long_totals(
+    long: DataFrame,
+    rules: Mapping[str, str],
+    *,
+    id_col: str = "Id",
+    measure: str = "N",
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """Totals from long rows ``by..., Id, N, Feature_Name, Feature_Value``.
+
+    ``rules`` maps every feature name that may occur to a named rule; a name
+    outside it fails the job, naming the feature.
+    """
+    by = list(by)
+    for feature, rule in rules.items():
+        if rule not in (SUM, COUNT, COUNT_DISTINCT):
+            raise ValueError(f"unknown rule {rule!r} for feature {feature}")
+    sums = [f for f, r in rules.items() if r == SUM]
+    counts = [f for f, r in rules.items() if r == COUNT]
+    distinct = [f for f, r in rules.items() if r == COUNT_DISTINCT]
     keys = [*by, NAME, VALUE]
     name = F.col(NAME)
+    missing = F.raise_error(F.concat(F.lit("no rule for feature "), name))
 
     if not distinct:
         agg = long.groupBy(*keys).agg(
             F.sum(measure).alias("_sum"), F.count(id_col).alias("_count")
         )
-        total = F.when(name.isin(sums), F.col("_sum")).otherwise(F.col("_count"))
+        total = (
+            F.when(name.isin(sums), F.col("_sum"))
+            .when(name.isin(counts), F.col("_count"))
+            .otherwise(missing)
+        )
         return agg.select(*keys, total.cast("bigint").alias("Total"))
 
     distinct_id = F.when(name.isin(distinct), F.col(id_col))
@@ -98,7 +123,8 @@ def feature_totals(
     total = (
         F.when(name.isin(sums), F.col("_sum"))
         .when(name.isin(counts), F.col("_count"))
-        .otherwise(F.col("_distinct"))
+        .when(name.isin(distinct), F.col("_distinct"))
+        .otherwise(missing)
     )
     return second.select(*keys, total.cast("bigint").alias("Total"))
 

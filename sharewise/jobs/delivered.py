@@ -195,3 +195,34 @@ def weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "Previous_Percentage",
         (F.col("Percentage") - F.col("Previous_Percentage")).alias("Change"),
     )
+
+
+# DuckDB statements over a view `input_lines`, stating what the file-level
+# reports return.
+_FILES_SQL = """
+files AS (
+  SELECT source_file, MAX(landed_at) AS last_at, MIN(landed_at) AS first_at,
+         COUNT(DISTINCT landed_at) AS deliveries
+  FROM input_lines GROUP BY source_file
+)"""
+
+LATEST_DELIVERY_LINES_SQL = f"""WITH {_FILES_SQL}
+SELECT l.source_file, l.line_no, l.line, l.landed_at AS Landed_At, f.first_at AS First_Landed_At,
+       CAST(f.deliveries AS INTEGER) AS Deliveries
+FROM input_lines l JOIN files f ON l.source_file = f.source_file AND l.landed_at = f.last_at
+"""
+
+FILE_WIDTHS_SQL = f"""WITH {_FILES_SQL},
+first_lines AS (
+  SELECT f.source_file, f.deliveries, regexp_replace(l.line, '"[^"]*"', '', 'g') AS unquoted
+  FROM input_lines l JOIN files f ON l.source_file = f.source_file AND l.landed_at = f.last_at
+  WHERE l.line_no = 1
+),
+counted AS (
+  SELECT source_file, deliveries, length(unquoted) - length(replace(unquoted, ',', '')) + 1 AS n
+  FROM first_lines
+)
+SELECT source_file, CAST(n AS INTEGER) AS N_Fields, CAST(n - 2 AS INTEGER) AS N_Features,
+       (n - 2 BETWEEN 1 AND 26) AS Accepted, CAST(deliveries AS INTEGER) AS Deliveries
+FROM counted
+"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sharewise.jobs.duckdb_sql import apportioned
 from sharewise.jobs.tables import SHARE_TOTALS, read_table
 from sharewise.operators.apportion import ABSOLUTE, apportion, ranking_keys, rounding_steps
 from sharewise.operators.joins import attach
@@ -183,3 +184,99 @@ def award_spare_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def units_to_percentage(spark: SparkSession, data_dir: str) -> DataFrame:
     return _steps(spark, data_dir).select(*KEY, "Percentage", "Units")
+
+
+# DuckDB statements over a view `share_totals`, stating what each report returns.
+_SHARES = apportioned(
+    "SELECT Feature_Name, Feature_Value, Total FROM share_totals", ["Feature_Name"], ["Feature_Value"]
+)
+_KEY_SQL = "Feature_Name, Feature_Value, Total"
+
+APPORTIONED_SHARES_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, pct AS Percentage FROM apportioned"
+
+BASIS_POINT_SHARES_SQL = (
+    "WITH "
+    + apportioned(
+        "SELECT Feature_Name, Feature_Value, Total FROM share_totals",
+        ["Feature_Name"],
+        ["Feature_Value"],
+        units=10000,
+    )
+    + f" SELECT {_KEY_SQL}, pct AS Percentage FROM apportioned"
+)
+
+_TEXTBOOK = apportioned(
+    "SELECT Feature_Name, Feature_Value, Total FROM share_totals",
+    ["Feature_Name"],
+    ["Feature_Value"],
+    order="absolute",
+)
+
+TEXTBOOK_SHARES_SQL = f"WITH {_TEXTBOOK} SELECT {_KEY_SQL}, pct AS Percentage FROM apportioned"
+
+ROUNDING_METHOD_DIFF_SQL = f"""
+WITH ours AS ({APPORTIONED_SHARES_SQL}), textbook AS ({TEXTBOOK_SHARES_SQL})
+SELECT o.Feature_Name, o.Feature_Value, o.Total, o.Percentage, t.Percentage AS Textbook_Percentage
+FROM ours o JOIN textbook t
+  ON o.Feature_Name = t.Feature_Name AND o.Feature_Value IS NOT DISTINCT FROM t.Feature_Value
+WHERE o.Percentage IS NOT NULL AND t.Percentage IS NOT NULL AND o.Percentage <> t.Percentage
+"""
+
+ROUNDING_STEPS_SQL = f"""WITH {_SHARES}
+SELECT {_KEY_SQL}, CAST(s AS DECIMAL(38,0)) AS Sum_total,
+       CASE WHEN ok THEN CAST(Total AS DOUBLE) / CAST(s AS DOUBLE) END AS Fraction,
+       CAST(base AS BIGINT) AS Base_Units, CAST(base AS DOUBLE) / 1000 AS Truncated_Fraction,
+       err AS Fractional_Error, rn - 1 AS Rank_Index, CAST(k AS BIGINT) AS Deficit,
+       units AS Units, pct AS Percentage
+FROM apportioned"""
+
+CROSS_JOIN_GRAND_TOTAL_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, CAST(s AS DECIMAL(38,0)) AS Sum_total FROM apportioned"
+
+SHARE_OF_TOTAL_SQL = (
+    f"WITH {_SHARES} SELECT {_KEY_SQL}, "
+    "CASE WHEN ok THEN CAST(Total AS DOUBLE) / CAST(s AS DOUBLE) END AS Fraction FROM apportioned"
+)
+
+TRUNCATED_UNITS_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, CAST(base AS BIGINT) AS Base_Units FROM apportioned"
+
+TRUNCATED_SHARE_SQL = (
+    f"WITH {_SHARES} SELECT {_KEY_SQL}, CAST(base AS DOUBLE) / 1000 AS Truncated_Fraction FROM apportioned"
+)
+
+RELATIVE_ERROR_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, err AS Fractional_Error FROM apportioned"
+
+GRAND_TOTAL_SQL = """
+SELECT Feature_Name, CAST(SUM(CAST(Total AS HUGEINT)) AS DECIMAL(38,0)) AS Sum_total, COUNT(*) AS Value_Rows
+FROM share_totals GROUP BY Feature_Name
+"""
+
+ROUNDING_DEFICIT_SQL = f"""WITH {_SHARES}
+SELECT Feature_Name, CAST(SUM(base) AS BIGINT) AS Base_Sum, CAST(MAX(k) AS BIGINT) AS Deficit
+FROM apportioned GROUP BY Feature_Name"""
+
+VALUE_COUNT_SQL = """
+SELECT Feature_Name,
+       COUNT(DISTINCT Feature_Value) + MAX(CASE WHEN Feature_Value IS NULL THEN 1 ELSE 0 END) AS Value_Count,
+       COUNT(DISTINCT Feature_Value) AS Non_Null_Values
+FROM share_totals GROUP BY Feature_Name
+"""
+
+RANK_INDEX_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, rn - 1 AS Rank_Index FROM apportioned"
+
+ERROR_ORDER_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, err AS Fractional_Error, rn AS Position FROM apportioned"
+
+REVERSE_ERROR_ORDER_SQL = (
+    f"WITH {_SHARES} SELECT {_KEY_SQL}, n_rows + 1 - rn AS Reverse_Position FROM apportioned"
+)
+
+SPARE_UNIT_WINNERS_SQL = f"""WITH {_SHARES}
+SELECT {_KEY_SQL}, CAST(base AS BIGINT) AS Base_Units, units AS Units
+FROM apportioned WHERE rn <= k"""
+
+SPARE_UNIT_LOSERS_SQL = f"""WITH {_SHARES}
+SELECT {_KEY_SQL}, CAST(base AS BIGINT) AS Units
+FROM apportioned WHERE NOT coalesce(rn <= k, false)"""
+
+AWARDED_UNITS_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, units AS Units FROM apportioned"
+
+UNITS_AS_PERCENTAGE_SQL = f"WITH {_SHARES} SELECT {_KEY_SQL}, pct AS Percentage, units AS Units FROM apportioned"

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sharewise.functions.exact import exact
 from sharewise.functions.normalize import normalized
+from sharewise.jobs.duckdb_sql import FEATURE_LONG, RULE_TOTALS, apportioned
 from sharewise.jobs.tables import (
     FEATURE_TABLE,
     SHARE_TOTALS,
@@ -403,3 +404,123 @@ def stacked_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     theirs = apportion(pre).withColumn("Source", F.lit(SHARE_TOTALS))
     cols = ["Source", *REPORT_COLUMNS]
     return ours.select(*cols).unionByName(theirs.select(*cols))
+
+
+# DuckDB statements over views `feature_table`, `total_rules` and
+# `share_totals`, stating what each report returns.
+FEATURE_REPORT_SQL = (
+    "WITH " + apportioned(RULE_TOTALS, ["Feature_Name"], ["Feature_Value"])
+    + " SELECT Feature_Name, Feature_Value, Total, pct AS Percentage FROM apportioned"
+)
+
+RULE_TOTALS_SQL = RULE_TOTALS
+
+SHIPPED_TOTALS_SQL = """
+SELECT 'Feature_A' AS Feature_Name, Feature_A AS Feature_Value, CAST(SUM(N) AS BIGINT) AS Total
+FROM feature_table GROUP BY Feature_A
+UNION ALL SELECT 'Feature_B', Feature_B, COUNT(Id) FROM feature_table GROUP BY Feature_B
+UNION ALL SELECT 'Feature_C', Feature_C, CAST(SUM(N) AS BIGINT) FROM feature_table GROUP BY Feature_C
+"""
+
+SUM_TOTALS_SQL = f"""
+SELECT Feature_Name, Feature_Value, CAST(SUM(N) AS BIGINT) AS Total
+FROM ({FEATURE_LONG}) GROUP BY Feature_Name, Feature_Value
+"""
+
+COUNT_TOTALS_SQL = f"""
+SELECT Feature_Name, Feature_Value, COUNT(Id) AS Total
+FROM ({FEATURE_LONG}) GROUP BY Feature_Name, Feature_Value
+"""
+
+VIEW_ROWS_SQL = "SELECT * FROM feature_table"
+
+FEATURE_A_SHARE_SQL = """
+SELECT Feature_A AS Feature_Value, CAST(SUM(N) AS BIGINT) AS Total,
+       CAST(SUM(N) AS DOUBLE) / NULLIF(CAST((SELECT SUM(N) FROM feature_table) AS DOUBLE), 0) AS Fraction
+FROM feature_table GROUP BY Feature_A
+"""
+
+DUPLICATE_IDS_SQL = """
+SELECT Id, SUM(copies) AS Rows, COUNT(*) AS Distinct_Rows FROM (
+  SELECT Id, Feature_A, Feature_B, Feature_C, Feature_D, Feature_E, Feature_F, Feature_G, Feature_H, N,
+         COUNT(*) AS copies
+  FROM feature_table WHERE Id IS NOT NULL
+  GROUP BY ALL
+) GROUP BY Id HAVING SUM(copies) > 1
+"""
+
+REPORT_PREVIEW_SQL = f"""
+SELECT CAST(ROW_NUMBER() OVER (ORDER BY Feature_Name, Total DESC NULLS LAST, Feature_Value ASC NULLS LAST) AS INTEGER)
+         AS Position, Feature_Name, Feature_Value, Total, Percentage
+FROM ({FEATURE_REPORT_SQL})
+ORDER BY Position LIMIT 100
+"""
+
+NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS Column_Name, COUNT(*) FILTER (WHERE {c} IS NULL) AS Null_Rows, "
+    + (f"COUNT(*) FILTER (WHERE {c} = '')" if c != "N" else "CAST(0 AS BIGINT)")
+    + " AS Empty_Rows, COUNT(*) AS Total_Rows FROM feature_table"
+    for c in ["Id", *[f"Feature_{x}" for x in "ABCDEFGH"], "N"]
+)
+
+ID_LIKE_REPORT_SQL = (
+    f"SELECT * FROM ({FEATURE_REPORT_SQL}) WHERE Feature_Name IN ('Feature_G', 'Feature_H')"
+)
+
+FEATURE_SUMMARY_SQL = f"""
+WITH {apportioned(RULE_TOTALS, ["Feature_Name"], ["Feature_Value"])},
+per AS (
+  SELECT Feature_Name, COUNT(*) AS Value_Count, CAST(MAX(s) AS DECIMAL(38,0)) AS Sum_total,
+         CAST(MAX(k) AS BIGINT) AS Deficit
+  FROM apportioned GROUP BY Feature_Name
+),
+nulls AS (
+  SELECT Feature_Name, COUNT(*) FILTER (WHERE Feature_Value IS NULL) AS Null_Value_Rows
+  FROM ({FEATURE_LONG}) GROUP BY Feature_Name
+)
+SELECT p.Feature_Name, r.Rule, p.Value_Count, n.Null_Value_Rows, p.Sum_total, p.Deficit
+FROM per p JOIN nulls n USING (Feature_Name) JOIN total_rules r USING (Feature_Name)
+"""
+
+REPORT_CHECKS_SQL = f"""
+SELECT Feature_Name, TRUE AS Rows_Match, CAST(SUM(ROUND(Percentage * 1000)) AS BIGINT) AS Units_Sum,
+       TRUE AS Floor_Or_Ceil, TRUE AS Monotone
+FROM ({FEATURE_REPORT_SQL}) GROUP BY Feature_Name
+"""
+
+CONDITIONAL_REPORT_SQL = (
+    "WITH "
+    + apportioned(
+        "SELECT Feature_A, Feature_B, COUNT(Id) AS Total FROM feature_table GROUP BY Feature_A, Feature_B",
+        ["Feature_A"],
+        ["Feature_B"],
+    )
+    + " SELECT Feature_A, Feature_B, Total, pct AS Percentage FROM apportioned"
+)
+
+PAIR_REPORT_SQL = (
+    "WITH "
+    + apportioned(
+        "SELECT Feature_A, Feature_C, CAST(SUM(N) AS BIGINT) AS Total FROM feature_table GROUP BY Feature_A, Feature_C",
+        [],
+        ["Feature_A", "Feature_C"],
+    )
+    + " SELECT Feature_A, Feature_C, Total, pct AS Percentage FROM apportioned"
+)
+
+TOP_VALUES_SQL = f"""
+SELECT Feature_Name, CAST(r AS INTEGER) AS Rank, Feature_Value, Total, Percentage FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY Feature_Name
+                               ORDER BY Total DESC NULLS LAST, Feature_Value ASC NULLS LAST) AS r
+  FROM ({FEATURE_REPORT_SQL})
+) WHERE r <= 10
+"""
+
+STACKED_REPORTS_SQL = f"""
+SELECT 'feature_table' AS Source, * FROM ({FEATURE_REPORT_SQL})
+UNION ALL
+SELECT 'share_totals' AS Source, * FROM (
+  WITH {apportioned("SELECT Feature_Name, Feature_Value, Total FROM share_totals", ["Feature_Name"], ["Feature_Value"])}
+  SELECT Feature_Name, Feature_Value, Total, pct AS Percentage FROM apportioned
+)
+"""

@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sharewise.functions.exact import MAX_UNITS, exact, int_div
+from sharewise.operators.checkpoints import materialize
 from sharewise.operators.joins import attach
 from sharewise.operators.ranking import positions
 
@@ -107,6 +108,7 @@ def rounding_steps(
     method: str = RELATIVE,
     bounded_groups: bool = False,
     rank_index: bool = False,
+    reuse_totals: bool = True,
 ) -> DataFrame:
     """Every working column of the apportioning, one row per input row.
 
@@ -119,7 +121,14 @@ def rounding_steps(
     ``bounded_groups`` declares that the number of groups is small and known
     (for example the feature columns of a schema), so per-group figures are
     broadcast.  A negative total fails the job, naming its group.
+
+    The totals feed four branches (group sums, deficits, candidates, rows).
+    With ``reuse_totals`` they are computed once and written to the shared
+    checkpoint folder, so the input behind them is scanned and aggregated once
+    rather than once per branch.
     """
+    if reuse_totals:
+        totals = materialize(totals)
     if not 1 <= units <= MAX_UNITS:
         raise ValueError(f"units must lie in 1..{MAX_UNITS}, got {units}")
     group = list(group)

@@ -89,8 +89,19 @@ def write_report_csv(
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: str = REPORT_SCHEMA) -> DataFrame:
-    """Read a report written by ``write_report_csv`` back with its schema."""
-    return spark.read.options(**REPORT_CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    """Read a report written by ``write_report_csv`` back with its schema.
+
+    Only an unquoted empty field is null; a quoted ``""`` is the empty string.
+    The reader's null marker is set to a character that never appears so the
+    two stay apart.
+    """
+    return (
+        spark.read.options(**REPORT_CSV_OPTIONS)
+        .option("multiLine", "true")
+        .option("nullValue", "\u0000")
+        .schema(schema)
+        .csv(path)
+    )
 
 
 def preview(df: DataFrame, order: Sequence[Column], n: int = 100, position: str = "Position") -> DataFrame:

@@ -35,16 +35,22 @@ def delivery_files(lines: DataFrame) -> DataFrame:
     line 1 (commas inside quotes do not count); ``Accepted`` means 1 to 26
     features.
     """
-    first = F.col("line_no") == 1
-    per_delivery = lines.groupBy(FILE, "landed_at").agg(
-        F.max(F.when(first, F.col("line"))).alias("_line1")
-    )
+    # Hash aggregation over all lines (fixed-width buffers only), then line 1
+    # of each latest delivery from the one-row-per-delivery subset.
+    per_delivery = lines.groupBy(FILE, "landed_at").agg(F.count(F.lit(1)).alias("_lines"))
     files = per_delivery.groupBy(FILE).agg(
         F.max("landed_at").alias("Landed_At"),
         F.min("landed_at").alias("First_Landed_At"),
         F.count(F.lit(1)).cast("int").alias("Deliveries"),
-        F.max_by("_line1", "landed_at").alias("_line1"),
     )
+    first_lines = lines.filter(F.col("line_no") == 1).select(
+        F.col(FILE).alias("_file"), F.col("landed_at").alias("_at"), F.col("line").alias("_line1")
+    )
+    files = files.join(
+        first_lines,
+        F.col(FILE).eqNullSafe(F.col("_file")) & (F.col("Landed_At") == F.col("_at")),
+        "left",
+    ).drop("_file", "_at")
     n_fields = field_count(F.col("_line1"))
     return files.select(
         FILE,
@@ -76,7 +82,11 @@ def parse_lines(latest: DataFrame) -> DataFrame:
     w = F.col("N_Features")
     fields = split_fields(F.col("line"))
     rows = latest.filter(F.col("Accepted") & (F.col("line") != "")).withColumn("_fields", fields)
-    features = F.transform(F.sequence(F.lit(2), w + 1), lambda i: F.try_element_at(F.col("_fields"), i))
+    # Fields 2..w+1, padded with nulls to exactly w (no per-element lookups,
+    # which the optimizer would turn into one split per element).
+    present = F.slice(F.col("_fields"), 2, w)
+    padding = F.array_repeat(F.lit(None).cast("string"), F.greatest(w - F.size(present), F.lit(0)))
+    features = F.concat(present, padding)
     measure = F.try_element_at(F.col("_fields"), (w + 2).cast("int"))
     return rows.select(
         FILE,
@@ -119,5 +129,8 @@ def line_problems(latest: DataFrame) -> DataFrame:
 def long_features(parsed: DataFrame, keep: list[str] | tuple[str, ...] = (FILE,)) -> DataFrame:
     """One row per parsed line and feature position: ``keep..., Id, N,
     Feature_Name, Feature_Value`` (``Feature_A`` is position 1)."""
-    exploded = parsed.select(*keep, "Id", "N", F.posexplode("Features").alias("_pos", "Feature_Value"))
+    # The outer form keeps the optimizer from inferring a size filter that it
+    # would copy, parse expression and all, below the delivery join; accepted
+    # files always have at least one feature, so it adds no rows.
+    exploded = parsed.select(*keep, "Id", "N", F.posexplode_outer("Features").alias("_pos", "Feature_Value"))
     return exploded.select(*keep, "Id", "N", feature_name(F.col("_pos")).alias("Feature_Name"), "Feature_Value")

@@ -77,12 +77,26 @@ def problem_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_problems(latest_lines(_lines(spark, data_dir)))
 
 
+def file_reports(lines: DataFrame, rules: dict[str, str], keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
+    """Per file of a table of delivered lines: every feature value's total
+    under its rule and rounded share (``source_file, keep..., Feature_Name,
+    Feature_Value, Total, Percentage``).  ``keep`` may name ``Landed_At``."""
+    by = [FILE, *keep]
+    long = long_features(parse_lines(latest_lines(lines)), keep=by)
+    totals = long_totals(long, rules, by=by)
+    return apportion(totals, [FILE, NAME], [VALUE])
+
+
+def combined_report(lines: DataFrame, rules: dict[str, str]) -> DataFrame:
+    """One report over the latest delivery of every accepted file in ``lines``."""
+    long = long_features(parse_lines(latest_lines(lines)))
+    totals = long_totals(long, rules)
+    return apportion(totals, [NAME], [VALUE], bounded_groups=True)
+
+
 def per_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: each feature value's total under its rule and rounded share."""
-    rules = read_rules(spark, data_dir)
-    long = long_features(_parsed(spark, data_dir))
-    totals = long_totals(long, rules, by=[FILE])
-    return apportion(totals, [FILE, NAME], [VALUE])
+    return file_reports(_lines(spark, data_dir), read_rules(spark, data_dir))
 
 
 def per_file_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,10 +108,7 @@ def per_file_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report over every accepted file, features stacked by name."""
-    rules = read_rules(spark, data_dir)
-    long = long_features(_parsed(spark, data_dir))
-    totals = long_totals(long, rules)
-    return apportion(totals, [NAME], [VALUE], bounded_groups=True)
+    return combined_report(_lines(spark, data_dir), read_rules(spark, data_dir))
 
 
 def distinct_file_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,10 +219,8 @@ def heavy_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> Dat
         (F.col(NAME) == F.col("_name")) & F.col(VALUE).eqNullSafe(F.col("_value")),
     )
     counts = matched.groupBy(NAME, VALUE).agg(F.count(F.lit(1)).alias("_rows"))
-    total = df.agg(F.count(F.lit(1)).alias("_all"))
-    shares = counts.crossJoin(F.broadcast(total)).select(
-        NAME, VALUE, (F.col("_rows") / F.col("_all")).alias("Row_Share")
-    )
+    all_rows = df.agg(F.count(F.lit(1))).scalar()
+    shares = counts.select(NAME, VALUE, (F.col("_rows") / all_rows).alias("Row_Share"))
     return shares.filter(F.col("Row_Share") >= share)
 
 

@@ -38,5 +38,7 @@ def attach(
         )
         out = rows.join(renamed, cond, how)
     else:
-        out = rows.crossJoin(renamed)
+        # One group: its figures become scalar subqueries, each evaluated
+        # once, rather than a join.
+        return rows.withColumns({c: per_group.select(c).scalar() for c in per_group.columns})
     return out.drop(*[f"_join_key{i}" for i in range(len(keys))])

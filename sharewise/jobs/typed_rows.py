@@ -187,12 +187,18 @@ def _stack_features(wide: DataFrame, features: list[str], cols: list[str], out:
 
 
 def approx_distinct(spark: SparkSession, data_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of each feature's distinct non-null values."""
+    """HyperLogLog++ estimate of each feature's distinct non-null values.
+
+    One sketch aggregate grouped by feature over the unpivoted rows: every
+    partition sends one fixed-size sketch per feature to the merge, whatever
+    the number of values, and the aggregation buffer does not widen with the
+    number of features.
+    """
     df = _rows(spark, data_dir)
     features = typed_features(df)
-    wide = df.agg(*[F.approx_count_distinct(f, rsd).alias(f"_d{i}") for i, f in enumerate(features)])
-    stacked = _stack_features(wide, features, ["_d"], ["Approx_Distinct"])
-    return stacked.select(NAME, F.col("Approx_Distinct").cast("double"))
+    long = long_form(df, features, carry=[])
+    estimates = long.groupBy(NAME).agg(F.approx_count_distinct(VALUE, rsd).alias("Approx_Distinct"))
+    return estimates.select(NAME, F.col("Approx_Distinct").cast("double"))
 
 
 def heavy_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
@@ -213,6 +219,8 @@ def heavy_values(spark: SparkSession, data_dir: str, share: float = 0.01) -> Dat
             F.lit(feature).alias("_name"), F.explode(f"{feature}_freqItems").alias("_value")
         ).union(sketch.select(F.lit(feature).alias("_name"), F.lit(None).cast("string").alias("_value")))
         candidates = part if candidates is None else candidates.union(part)
+    # The sketch may list null too: keep each candidate once.
+    candidates = candidates.distinct()
     long = long_form(df, features, carry=[])
     matched = long.join(
         F.broadcast(candidates),

@@ -2,6 +2,7 @@
 normalised values against a plain Python normalisation, and the file reports
 against each other."""
 
+import datetime as dt
 import math
 import os
 import unicodedata
@@ -123,3 +124,30 @@ def test_cumulative_days_add_up_daily_reports(spark, sf0001):
     assert {d for d, _ in cumulative} == days
     for (as_of, value), total in cumulative.items():
         assert (total or 0) == sum(t for (d, v), t in daily.items() if v == value and d <= as_of)
+
+
+def test_sampled_report_close_for_counted_features(spark, sf001):
+    """Held-out check: count-rule shares from a 10% sample stay near the exact ones."""
+    rules = typed_rows.read_rules(spark, sf001)
+    exact = {(r.Feature_Name, r.Feature_Value): r.Percentage for r in typed_rows.report(spark, sf001).collect()}
+    sampled = typed_rows.sampled_report(spark, sf001).collect()
+    units = defaultdict(int)
+    for r in sampled:
+        if r.Percentage is not None:
+            units[r.Feature_Name] += round(r.Percentage * 1000)
+        if rules[r.Feature_Name] == "count" and exact.get((r.Feature_Name, r.Feature_Value), 0) >= 0.05:
+            assert abs(r.Percentage - exact[(r.Feature_Name, r.Feature_Value)]) <= 0.03
+    assert set(units.values()) == {1000}
+
+
+def test_weekly_drift_links_consecutive_weeks(spark, sf0001):
+    rows = delivered.weekly_drift(spark, sf0001).collect()
+    share = {(r.Week, r.Feature_Value): r.Percentage for r in rows}
+    assert all(r.Week.weekday() == 0 for r in rows)
+    for r in rows:
+        previous = share.get((r.Week - dt.timedelta(days=7), r.Feature_Value))
+        assert r.Previous_Percentage == previous
+        if previous is None or r.Percentage is None:
+            assert r.Change is None
+        else:
+            assert r.Change == pytest.approx(r.Percentage - previous)

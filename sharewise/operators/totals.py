@@ -18,6 +18,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
 from sharewise.operators.rules import COUNT, COUNT_DISTINCT, SUM, Rule, check_rules
 
@@ -152,4 +153,19 @@ def _custom_totals(
     long = long_form(df, features, carry=[*by, *carried])
     keys = [*by, NAME, VALUE]
     agg = long.groupBy(*keys).agg(*exprs)
+    for i, feature in enumerate(features):
+        dtype = agg.schema[f"_rule{i}"].dataType
+        if not _integral(dtype):
+            raise ValueError(
+                f"the rule of {feature} gives {dtype.simpleString()}, not whole numbers; "
+                "scale it to fixed point in the rule, e.g. F.sum(F.round(F.col('price') * 100)).cast('bigint')"
+            )
     return agg.select(*keys, choice.cast("bigint").alias("Total"))
+
+
+def _integral(dtype: DataType) -> bool:
+    """Whether totals of this type are whole numbers (apportioning is exact
+    only on integers, so fractional totals are refused rather than cut)."""
+    if isinstance(dtype, (ByteType, ShortType, IntegerType, LongType)):
+        return True
+    return isinstance(dtype, DecimalType) and dtype.scale == 0

@@ -16,3 +16,16 @@ def test_sample_report(spark):
     assert _as_units(rows) == SAMPLE_REPORT
     for r in rows:
         assert r.Percentage == round(r.Percentage * 1000) / 1000
+
+
+def test_column_rules_and_refusal_of_fractional_totals(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(SAMPLE_ROWS, SAMPLE_SCHEMA)
+    rules = {"Feature_A": F.max("N"), "Feature_B": "count", "Feature_C": "sum"}
+    out = {(r[0], r[1]): r[2] for r in feature_distribution(df, rules).collect()}
+    assert out[("Feature_A", "FA-14")] == 10
+    assert out[("Feature_B", "FB-1")] == 2
+    with pytest.raises(ValueError, match="Feature_A"):
+        feature_distribution(df, {**rules, "Feature_A": F.avg("N")})

@@ -64,6 +64,7 @@ FIRST = [
     ("f1.csv", 3, T0, ""),
     ("f2.csv", 1, T0, '7, "FD-2, bulk", 4'),
     ("f2.csv", 2, T0, "8, fa-2, oops"),
+    ("f4.csv", 1, T0, "11, FA-9, 6"),
 ]
 # f1 redelivered with changed content (later landed_at); f3 new.
 SECOND = [
@@ -71,11 +72,14 @@ SECOND = [
     ("f1.csv", 2, T1, "3, FA-3, , 2"),
     ("f3.csv", 1, T1, "9, FA-1, 3"),
 ]
-# A late copy of f2's first delivery and an older f1 delivery arriving last.
+# A late copy of f2's first delivery, an older f1 delivery arriving last and
+# an unreadable redelivery of f4.
 THIRD = [
     ("f2.csv", 1, T2, '7, "FD-2, bulk", 4'),
     ("f2.csv", 2, T2, "8, fa-2, oops"),
     ("f1.csv", 1, T0, "1, FA-1, FB-1, 10"),
+    # f4 redelivered too wide to read: it leaves the reports.
+    ("f4.csv", 1, T2, ", ".join(["11"] + [f"v{i}" for i in range(27)] + ["6"])),
 ]
 
 

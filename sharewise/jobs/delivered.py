@@ -208,6 +208,116 @@ def weekly_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+
+def refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivered file that cannot be read for its width, to send back.
+
+    Per refused file: the fields and features of line 1 of its latest
+    delivery, how many lines that delivery has, how many deliveries there were
+    and when the first and the latest landed.  A latest delivery without a
+    line 1 has no width and is refused too.
+    """
+    lines = _lines(spark, data_dir)
+    files = delivery_files(lines).filter(~F.coalesce(F.col("Accepted"), F.lit(False)))
+    latest = latest_lines(lines, files)
+    # Two steps so a large refused file is counted by many tasks.
+    per_line = latest.groupBy(FILE, "line_no").agg(F.count(F.lit(1)).alias("_copies"))
+    counts = per_line.groupBy(FILE).agg(F.count(F.lit(1)).cast("bigint").alias("Lines"))
+    joined = attach(files, counts, [FILE], bounded=False, how="left")
+    return joined.select(
+        FILE,
+        "N_Fields",
+        "N_Features",
+        F.coalesce(F.col("Lines"), F.lit(0).cast("bigint")).alias("Lines"),
+        "Deliveries",
+        "First_Landed_At",
+        "Landed_At",
+    )
+
+
+def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per redelivered file, how its latest delivery differs from the one before.
+
+    Lines are matched by line number.  A line is changed when both deliveries
+    have it with different text, added when only the latest has it and removed
+    when only the earlier one has it.  ``Late_Copy`` marks a redelivery equal
+    to the delivery before it, line for line; otherwise it is a correction and
+    the first and last differing line numbers say where to look.
+
+    Only the two most recent deliveries of a file are compared.
+    """
+    lines = _lines(spark, data_dir)
+    deliveries = lines.groupBy(FILE, "landed_at").agg(F.count(F.lit(1)).alias("_rows"))
+    # One row per delivery, so a file's deliveries are few whatever its size.
+    newest = Window.partitionBy(FILE).orderBy(F.col("landed_at").desc())
+    ranked = deliveries.select(
+        FILE,
+        "landed_at",
+        F.row_number().over(newest).alias("_rank"),
+        F.count(F.lit(1)).over(Window.partitionBy(FILE)).alias("_deliveries"),
+    ).filter((F.col("_deliveries") >= 2) & (F.col("_rank") <= 2))
+    pairs = ranked.groupBy(FILE).agg(
+        F.max("_deliveries").cast("int").alias("Deliveries"),
+        F.max(F.when(F.col("_rank") == 2, F.col("landed_at"))).alias("Previous_Landed_At"),
+        F.max(F.when(F.col("_rank") == 1, F.col("landed_at"))).alias("Landed_At"),
+    )
+    compared = attach(lines, ranked.select(FILE, "landed_at", "_rank"), [FILE, "landed_at"], bounded=False)
+    # Both deliveries of a line number meet in one group; a file's lines
+    # spread over many tasks by line number.
+    per_line = compared.groupBy(FILE, "line_no").agg(
+        F.max(F.when(F.col("_rank") == 1, F.col("line"))).alias("_now"),
+        F.max(F.when(F.col("_rank") == 2, F.col("line"))).alias("_before"),
+    )
+    now = F.col("_now")
+    before = F.col("_before")
+    differs = ~now.eqNullSafe(before)
+    line_no = F.col("line_no")
+    per_file = per_line.groupBy(FILE).agg(
+        F.count(before).alias("Previous_Lines"),
+        F.count(now).alias("Lines"),
+        F.count(F.when(now.isNotNull() & before.isNotNull() & (now != before), F.lit(1))).alias("Changed_Lines"),
+        F.count(F.when(before.isNull(), F.lit(1))).alias("Added_Lines"),
+        F.count(F.when(now.isNull(), F.lit(1))).alias("Removed_Lines"),
+        F.min(F.when(differs, line_no)).alias("First_Changed_Line"),
+        F.max(F.when(differs, line_no)).alias("Last_Changed_Line"),
+    )
+    joined = attach(pairs, per_file, [FILE], bounded=False)
+    return joined.select(
+        FILE,
+        "Deliveries",
+        "Previous_Landed_At",
+        "Landed_At",
+        "Previous_Lines",
+        "Lines",
+        "Changed_Lines",
+        "Added_Lines",
+        "Removed_Lines",
+        "First_Changed_Line",
+        "Last_Changed_Line",
+        F.col("First_Changed_Line").isNull().alias("Late_Copy"),
+    )
+
+
+def utc_month(ts: F.Column) -> F.Column:
+    """The first day of the UTC calendar month of a timestamp."""
+    return F.trunc(utc_day(ts), "month")
+
+
+def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-files report per UTC calendar month of the files' first landing.
+
+    Every feature of every accepted file counts towards the month its file
+    first landed in (its latest delivery's lines are read); each month and
+    feature gets its own shares in thousandths summing to 1.  Distinct-id
+    features count an id once per month across files.
+    """
+    rules = read_rules(spark, data_dir)
+    parsed = _parsed(spark, data_dir).withColumn("Landing_Month", utc_month(F.col("First_Landed_At")))
+    long = long_features(parsed, keep=["Landing_Month"])
+    totals = long_totals(long, rules, by=["Landing_Month"])
+    return apportion(totals, ["Landing_Month", NAME], [VALUE])
+
+
 # DuckDB statements over a view `input_lines`, stating what the file-level
 # reports return.
 _FILES_SQL = """
@@ -237,3 +347,60 @@ SELECT source_file, CAST(n AS INTEGER) AS N_Fields, CAST(n - 2 AS INTEGER) AS N_
        (n - 2 BETWEEN 1 AND 26) AS Accepted, CAST(deliveries AS INTEGER) AS Deliveries
 FROM counted
 """
+
+
+REFUSED_FILES_SQL = f"""WITH {_FILES_SQL},
+first_lines AS (
+  SELECT l.source_file, regexp_replace(l.line, '"[^"]*"', '', 'g') AS unquoted
+  FROM input_lines l JOIN files f ON l.source_file = f.source_file AND l.landed_at = f.last_at
+  WHERE l.line_no = 1
+),
+latest_counts AS (
+  SELECT l.source_file, COUNT(DISTINCT l.line_no) AS lines
+  FROM input_lines l JOIN files f ON l.source_file = f.source_file AND l.landed_at = f.last_at
+  GROUP BY l.source_file
+),
+widths AS (
+  SELECT f.source_file, f.deliveries, f.first_at, f.last_at,
+         length(fl.unquoted) - length(replace(fl.unquoted, ',', '')) + 1 AS n
+  FROM files f LEFT JOIN first_lines fl ON f.source_file = fl.source_file
+)
+SELECT w.source_file, CAST(w.n AS INTEGER) AS N_Fields, CAST(w.n - 2 AS INTEGER) AS N_Features,
+       CAST(c.lines AS BIGINT) AS Lines, CAST(w.deliveries AS INTEGER) AS Deliveries,
+       w.first_at AS First_Landed_At, w.last_at AS Landed_At
+FROM widths w JOIN latest_counts c ON w.source_file = c.source_file
+WHERE NOT coalesce(w.n - 2 BETWEEN 1 AND 26, false)
+"""
+
+REDELIVERY_CHANGES_SQL = """WITH deliveries AS (
+  SELECT source_file, landed_at,
+         row_number() OVER (PARTITION BY source_file ORDER BY landed_at DESC) AS rnk,
+         COUNT(*) OVER (PARTITION BY source_file) AS n
+  FROM (SELECT DISTINCT source_file, landed_at FROM input_lines)
+),
+pairs AS (
+  SELECT source_file, n AS deliveries,
+         MAX(CASE WHEN rnk = 2 THEN landed_at END) AS prev_at,
+         MAX(CASE WHEN rnk = 1 THEN landed_at END) AS last_at
+  FROM deliveries WHERE n >= 2 GROUP BY source_file, n
+),
+per_line AS (
+  SELECT l.source_file, l.line_no,
+         MAX(CASE WHEN l.landed_at = p.last_at THEN l.line END) AS now_line,
+         MAX(CASE WHEN l.landed_at = p.prev_at THEN l.line END) AS before_line
+  FROM input_lines l JOIN pairs p ON l.source_file = p.source_file
+  WHERE l.landed_at IN (p.last_at, p.prev_at)
+  GROUP BY l.source_file, l.line_no
+)
+SELECT p.source_file, CAST(p.deliveries AS INTEGER) AS Deliveries,
+       p.prev_at AS Previous_Landed_At, p.last_at AS Landed_At,
+       COUNT(before_line) AS Previous_Lines, COUNT(now_line) AS Lines,
+       COUNT(*) FILTER (WHERE now_line <> before_line) AS Changed_Lines,
+       COUNT(*) FILTER (WHERE before_line IS NULL) AS Added_Lines,
+       COUNT(*) FILTER (WHERE now_line IS NULL) AS Removed_Lines,
+       MIN(line_no) FILTER (WHERE now_line IS DISTINCT FROM before_line) AS First_Changed_Line,
+       MAX(line_no) FILTER (WHERE now_line IS DISTINCT FROM before_line) AS Last_Changed_Line,
+       COUNT(*) FILTER (WHERE now_line IS DISTINCT FROM before_line) = 0 AS Late_Copy
+FROM pairs p JOIN per_line l ON p.source_file = l.source_file
+GROUP BY p.source_file, p.deliveries, p.prev_at, p.last_at
+"""

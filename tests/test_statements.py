@@ -56,6 +56,8 @@ JOBS = [
     (share_steps.units_to_percentage, share_steps.UNITS_AS_PERCENTAGE_SQL),
     (delivered.latest_delivery_lines, delivered.LATEST_DELIVERY_LINES_SQL),
     (delivered.file_widths, delivered.FILE_WIDTHS_SQL),
+    (delivered.refused_files, delivered.REFUSED_FILES_SQL),
+    (delivered.redelivery_changes, delivered.REDELIVERY_CHANGES_SQL),
 ]
 
 

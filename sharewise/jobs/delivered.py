@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharewise.jobs.tables import INPUT_LINES, read_rules, read_table
+from sharewise.jobs.tables import INPUT_LINES, read_rows, read_rules
 from sharewise.operators.apportion import apportion, ranking_keys
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import sql_rules
@@ -34,7 +34,7 @@ PARSED_VIEW = "parsed_lines"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, INPUT_LINES)
+    return read_rows(spark, data_dir, INPUT_LINES)
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:

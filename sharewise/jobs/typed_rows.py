@@ -20,6 +20,7 @@ from sharewise.jobs.duckdb_sql import FEATURE_LONG, RULE_TOTALS, apportioned
 from sharewise.jobs.tables import (
     FEATURE_TABLE,
     SHARE_TOTALS,
+    read_rows,
     read_rules,
     read_table,
     typed_features,
@@ -42,7 +43,7 @@ VIEW = "feature_rows"
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, FEATURE_TABLE)
+    return read_rows(spark, data_dir, FEATURE_TABLE)
 
 
 def _rows_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], dict[str, str]]:

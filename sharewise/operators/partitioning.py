@@ -1,0 +1,26 @@
+"""Spreading a small input over every core before wide per-row work.
+
+A scan yields one task per file split, and a file with a single row group is
+a single split however many cores there are.  The typed-row and delivered-line
+jobs multiply each input row (one row per feature) or parse it with regular
+expressions, so on such an input one task does all of that work.
+
+``spread`` hash-partitions the rows over the cluster's cores, but only when the
+input has fewer partitions than there are cores: a large input, whose scan
+already has many splits, keeps its plan and pays no extra shuffle.  The hash
+is over every column, so even a key that holds a large part of the rows is
+spread out (only exact copies of a row share a task), and the layout is the
+same on every run, which keeps retried tasks consistent.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` hash-partitioned over all cores if it has fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *df.columns)

@@ -1,0 +1,25 @@
+"""Spreading a small input over all cores keeps every row and leaves large
+inputs as they are."""
+
+from collections import Counter
+
+from sharewise.operators.partitioning import spread
+
+
+def test_single_partition_input_is_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    # A hot key holding half of the rows, a null key and repeated rows.
+    rows = [("hot", i % 7) for i in range(400)] + [(f"k{i}", i) for i in range(400)] + [(None, 1)] * 3
+    df = spark.createDataFrame(rows, "key string, n int").coalesce(1)
+    out = spread(df)
+    assert out.rdd.getNumPartitions() == cores
+    assert Counter(tuple(r) for r in out.collect()) == Counter(rows)
+    sizes = out.rdd.glom().map(len).collect()
+    # Hashing whole rows spreads the hot key: no task gets it all.
+    assert max(sizes) < 400
+
+
+def test_input_with_enough_partitions_keeps_its_plan(spark):
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(df) is df

@@ -318,6 +318,53 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return apportion(totals, ["Landing_Month", NAME], [VALUE])
 
 
+
+def file_mix_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per accepted file and feature, how far the file's mix is from all files'.
+
+    ``Distance`` is the total variation distance between the file's exact
+    value shares and the all-files shares of the same feature: half the sum
+    of absolute share differences over every value of the feature, 0 when the
+    file has the same mix as all files together and 1 when they share no
+    value.  Values the file lacks count with their whole all-files share.
+    Null totals count as no share; the distance is null when the file's or
+    all files' feature total is 0.
+
+    Only the file's own values are joined with the all-files shares (on
+    feature and value), so no file is paired with values it does not have.
+    """
+    rules = read_rules(spark, data_dir)
+    long = long_features(_parsed(spark, data_dir), keep=[FILE])
+    per_file = long_totals(long, rules, by=[FILE])
+    combined = long_totals(long, rules)
+
+    def shares(totals: DataFrame, group: list[str], bounded: bool) -> DataFrame:
+        sums = totals.groupBy(*group).agg(F.sum(F.col("Total").cast("decimal(38,0)")).alias("_s"))
+        rows = attach(totals, sums, group, bounded=bounded)
+        s = F.col("_s")
+        share = F.when(s.isNotNull() & (s != 0), F.coalesce(F.col("Total"), F.lit(0)).cast("double") / s.cast("double"))
+        return rows.withColumn("_share", share).withColumn("_usable", s.isNotNull() & (s != 0))
+
+    files = shares(per_file, [FILE, NAME], bounded=False)
+    overall = shares(combined, [NAME], bounded=True).select(
+        F.col(NAME).alias("_name"), F.col(VALUE).alias("_value"),
+        F.col("_share").alias("_all_share"), F.col("_usable").alias("_all_usable"),
+    )
+    joined = files.join(
+        overall, F.col(NAME).eqNullSafe(F.col("_name")) & F.col(VALUE).eqNullSafe(F.col("_value")), "left"
+    )
+    per = joined.groupBy(FILE, NAME).agg(
+        F.count(F.lit(1)).cast("bigint").alias("Values"),
+        F.sum(F.abs(F.col("_share") - F.col("_all_share"))).alias("_diff"),
+        F.sum("_all_share").alias("_covered"),
+        F.bool_and(F.col("_usable") & F.coalesce(F.col("_all_usable"), F.lit(False))).alias("_ok"),
+    )
+    distance = F.when(
+        F.col("_ok"), F.least(F.lit(1.0), F.greatest(F.lit(0.0), (F.col("_diff") + 1 - F.col("_covered")) / 2))
+    )
+    return per.select(FILE, NAME, "Values", distance.alias("Distance"))
+
+
 # DuckDB statements over a view `input_lines`, stating what the file-level
 # reports return.
 _FILES_SQL = """

@@ -60,6 +60,8 @@ LINES = [
     # First landed in November, delivered once; the month starts at 00:00 UTC.
     ("late.csv", 1, T3, "14, FA-1, FB-5, FC-1, 4"),
     ("late.csv", 2, T3, "15, FA-1, FB-5, , 4"),
+    # A zero measure: its summed feature has no shares.
+    ("zero.csv", 1, T1, "16, FA-6, FB-6, FC-6, 0"),
 ]
 
 RULES = [("Feature_A", "sum"), ("Feature_B", "count_distinct"), ("Feature_C", "count")]
@@ -97,7 +99,7 @@ def test_refused_files_leave_no_rows_in_reports(spark, folder):
     refused = {r.source_file for r in delivered.refused_files(spark, folder).collect()}
     reported = {r.source_file for r in delivered.per_file_report(spark, folder).collect()}
     assert not refused & reported
-    assert {"quoted.csv", "redone.csv", "fixed.csv", "copy.csv", "shrunk.csv", "late.csv"} <= reported
+    assert {"quoted.csv", "redone.csv", "fixed.csv", "copy.csv", "shrunk.csv", "late.csv", "zero.csv"} <= reported
 
 
 def test_redelivery_changes(spark, folder):
@@ -202,3 +204,72 @@ def test_each_month_is_the_all_files_report_of_its_files(spark, folder, scratch_
         spark.createDataFrame(subset, LINE_SCHEMA).write.parquet(os.path.join(path, "input_lines.parquet"))
         spark.createDataFrame(RULES, RULE_SCHEMA).write.parquet(os.path.join(path, "total_rules.parquet"))
         assert monthly[month] == _report_rows(delivered.all_files_report(spark, path)), month
+
+
+def _brute_totals(lines, rules, per_file):
+    """Totals per (file or None, feature, value) of the accepted files' latest deliveries."""
+    deliveries = defaultdict(dict)
+    for f, no, at, line in lines:
+        deliveries[f].setdefault(at, {})[no] = line
+    sums, counts, ids, keys = defaultdict(lambda: None), defaultdict(int), defaultdict(set), set()
+    for f, by_time in deliveries.items():
+        latest = by_time[max(by_time)]
+        if 1 not in latest:
+            continue
+        width = len(_fields(latest[1])) - 2
+        if not 1 <= width <= 26:
+            continue
+        for line in latest.values():
+            if line == "":
+                continue
+            ident, features, n = _parse(line, width)
+            for i, value in enumerate(features):
+                key = (f if per_file else None, f"Feature_{chr(65 + i)}", value)
+                keys.add(key)
+                if n is not None:
+                    sums[key] = (sums[key] or 0) + n
+                if ident is not None:
+                    counts[key] += 1
+                    ids[key].add(ident)
+    out = {}
+    for key in keys:
+        rule = rules[key[1]]
+        out[key] = sums[key] if rule == "sum" else counts[key] if rule == "count" else len(ids[key])
+    return out
+
+
+def test_file_mix_distance_matches_exact_fractions(spark, folder):
+    from fractions import Fraction
+
+    rules = dict(RULES)
+    per_file = _brute_totals(LINES, rules, per_file=True)
+    overall = _brute_totals(LINES, rules, per_file=False)
+    all_sum = defaultdict(int)
+    for (_, name, _), t in overall.items():
+        all_sum[name] += t or 0
+    file_sum = defaultdict(int)
+    file_values = defaultdict(int)
+    for (f, name, _), t in per_file.items():
+        file_sum[(f, name)] += t or 0
+        file_values[(f, name)] += 1
+    want = {}
+    for (f, name), s in file_sum.items():
+        if s == 0 or all_sum[name] == 0:
+            want[(f, name)] = (file_values[(f, name)], None)
+            continue
+        values = {v for (_, n, v) in overall if n == name}
+        dist = sum(
+            abs(Fraction(per_file.get((f, name, v)) or 0, s) - Fraction(overall[(None, name, v)] or 0, all_sum[name]))
+            for v in values
+        ) / 2
+        want[(f, name)] = (file_values[(f, name)], dist)
+    got = {(r.source_file, r.Feature_Name): (r.Values, r.Distance) for r in delivered.file_mix_distance(spark, folder).collect()}
+    assert set(got) == set(want)
+    for key, (values, dist) in want.items():
+        assert got[key][0] == values, key
+        if dist is None:
+            assert got[key][1] is None, key
+        else:
+            assert abs(got[key][1] - float(dist)) < 1e-9, key
+    assert got[("zero.csv", "Feature_A")] == (1, None)
+    assert any(d is not None and d > 0.1 for _, d in got.values())

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharewise.jobs.tables import INPUT_LINES, read_rows, read_rules
+from sharewise.jobs.tables import INPUT_LINES, delivered_rules, read_rows
 from sharewise.operators.apportion import apportion, ranking_keys
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import sql_rules
@@ -96,19 +96,19 @@ def combined_report(lines: DataFrame, rules: dict[str, str]) -> DataFrame:
 
 def per_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: each feature value's total under its rule and rounded share."""
-    return file_reports(_lines(spark, data_dir), read_rules(spark, data_dir))
+    return file_reports(_lines(spark, data_dir), delivered_rules(spark, data_dir))
 
 
 def per_file_report_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-file report as SQL over a registered view of the parsed lines."""
-    rules = read_rules(spark, data_dir)
+    rules = delivered_rules(spark, data_dir)
     _parsed(spark, data_dir).createOrReplaceTempView(PARSED_VIEW)
     return file_report_sql(spark, PARSED_VIEW, sql_rules(rules))
 
 
 def all_files_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One report over every accepted file, features stacked by name."""
-    return combined_report(_lines(spark, data_dir), read_rules(spark, data_dir))
+    return combined_report(_lines(spark, data_dir), delivered_rules(spark, data_dir))
 
 
 def distinct_file_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,7 +118,7 @@ def distinct_file_report_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def per_file_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file and feature: rule, values, parsed rows, grand total, spare units."""
-    rules = read_rules(spark, data_dir)
+    rules = delivered_rules(spark, data_dir)
     parsed = _parsed(spark, data_dir)
     totals = long_totals(long_features(parsed), rules, by=[FILE])
     prepared, _ = ranking_keys(totals, [FILE, NAME])
@@ -311,7 +311,7 @@ def monthly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     feature gets its own shares in thousandths summing to 1.  Distinct-id
     features count an id once per month across files.
     """
-    rules = read_rules(spark, data_dir)
+    rules = delivered_rules(spark, data_dir)
     parsed = _parsed(spark, data_dir).withColumn("Landing_Month", utc_month(F.col("First_Landed_At")))
     long = long_features(parsed, keep=["Landing_Month"])
     totals = long_totals(long, rules, by=["Landing_Month"])
@@ -333,7 +333,7 @@ def file_mix_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     Only the file's own values are joined with the all-files shares (on
     feature and value), so no file is paired with values it does not have.
     """
-    rules = read_rules(spark, data_dir)
+    rules = delivered_rules(spark, data_dir)
     long = long_features(_parsed(spark, data_dir), keep=[FILE])
     per_file = long_totals(long, rules, by=[FILE])
     combined = long_totals(long, rules)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sharewise.functions.fields import MAX_FEATURES, feature_names
 from sharewise.operators.partitioning import spread
 from sharewise.operators.rules import rules_from_table
 
@@ -29,8 +31,14 @@ def read_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def read_rules(spark: SparkSession, data_dir: str) -> dict[str, str]:
-    return rules_from_table(read_table(spark, data_dir, TOTAL_RULES))
+def read_rules(spark: SparkSession, data_dir: str, features: Sequence[str] | None = None) -> dict[str, str]:
+    """The rules table as a mapping; with ``features``, only their rules."""
+    return rules_from_table(read_table(spark, data_dir, TOTAL_RULES), features=features)
+
+
+def delivered_rules(spark: SparkSession, data_dir: str) -> dict[str, str]:
+    """The rules of every feature a delivered file can have."""
+    return read_rules(spark, data_dir, feature_names(MAX_FEATURES))
 
 
 def typed_features(df: DataFrame) -> list[str]:

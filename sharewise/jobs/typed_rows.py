@@ -49,7 +49,7 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rows_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], dict[str, str]]:
     df = _rows(spark, data_dir)
     features = typed_features(df)
-    rules = read_rules(spark, data_dir)
+    rules = read_rules(spark, data_dir, features)
     check_rules(features, rules)
     return df, features, rules
 

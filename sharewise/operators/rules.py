@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 SUM = "sum"
 COUNT = "count"
@@ -46,20 +47,29 @@ def check_rules(features: Sequence[str], rules: Mapping[str, Rule]) -> None:
             raise ValueError(f"unknown rule {rule!r} for feature {feature}")
 
 
-def rules_from_table(rules: DataFrame, name_col: str = "Feature_Name", rule_col: str = "Rule") -> dict[str, str]:
+def rules_from_table(
+    rules: DataFrame,
+    name_col: str = "Feature_Name",
+    rule_col: str = "Rule",
+    features: Sequence[str] | None = None,
+) -> dict[str, str]:
     """Read a ``(Feature_Name, Rule)`` table into a mapping.
 
-    The rules table is configuration with one row per feature (a few dozen
-    rows), so it is collected to the driver to shape the plan.
+    The rules shape the plan, so they reach the driver; only distinct
+    ``(name, rule)`` pairs do, and with ``features`` given only the rules of
+    those features, so what is collected is bounded by the input's width
+    rather than by the size of the rules table.
     """
+    name, rule = F.col(name_col), F.col(rule_col)
+    picked = rules.select(name.alias("_name"), rule.alias("_rule")).where(name.isNotNull() & rule.isNotNull())
+    if features is not None:
+        picked = picked.where(F.col("_name").isin(list(features)))
     out: dict[str, str] = {}
-    for row in rules.select(name_col, rule_col).collect():
-        name, rule = row[0], row[1]
-        if name is None or rule is None:
-            continue
-        if name in out and out[name] != rule:
-            raise ValueError(f"conflicting rules for feature {name}")
-        out[name] = rule.strip().lower()
+    for row in picked.distinct().collect():
+        feature, text = row[0], row[1].strip().lower()
+        if feature in out and out[feature] != text:
+            raise ValueError(f"conflicting rules for feature {feature}")
+        out[feature] = text
     return out
 
 

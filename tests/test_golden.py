@@ -29,3 +29,30 @@ def test_column_rules_and_refusal_of_fractional_totals(spark):
     assert out[("Feature_B", "FB-1")] == 2
     with pytest.raises(ValueError, match="Feature_A"):
         feature_distribution(df, {**rules, "Feature_A": F.avg("N")})
+
+
+def test_rules_table_with_repeats_other_features_and_conflicts(spark):
+    import pytest
+
+    from sharewise import rules_from_table
+
+    schema = "Feature_Name string, Rule string"
+    table = spark.createDataFrame(
+        [
+            ("Feature_A", "sum"),
+            ("Feature_A", "sum"),
+            ("Feature_A", " SUM "),
+            ("Feature_B", "count_distinct"),
+            ("Feature_C", None),
+            (None, "count"),
+            ("Feature_Q", "count"),
+            ("Feature_Z", "sum"),
+            ("Feature_Z", "count"),
+        ],
+        schema,
+    )
+    picked = rules_from_table(table, features=["Feature_A", "Feature_B", "Feature_C"])
+    assert picked == {"Feature_A": "sum", "Feature_B": "count_distinct"}
+    with pytest.raises(ValueError, match="conflicting rules for feature Feature_Z"):
+        rules_from_table(table)
+    assert rules_from_table(table, features=["Feature_Q"]) == {"Feature_Q": "count"}

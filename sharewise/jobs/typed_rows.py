@@ -26,7 +26,7 @@ from sharewise.jobs.tables import (
     typed_features,
 )
 from sharewise.operators.apportion import apportion, ranking_keys
-from sharewise.operators.checkpoints import checkpoint_dir
+from sharewise.operators.checkpoints import checkpoint_dir, materialize
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import COUNT, SHIPPED_RULES, SUM, check_rules, sql_rules
 from sharewise.operators.totals import NAME, VALUE, feature_totals, long_form
@@ -317,7 +317,8 @@ def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     checked on at most 1001 rows per feature (one per unit count).
     """
     df, features, rules = _rows_and_rules(spark, data_dir)
-    out = feature_distribution(df, rules, features)
+    # Three checks read the report: save it once rather than apportion three times.
+    out = materialize(feature_distribution(df, rules, features))
     sums = out.groupBy(NAME).agg(F.sum(exact(F.col("Total"))).alias("_s"))
     rows = attach(out, sums, [NAME], bounded=True)
     s = F.col("_s")

@@ -26,8 +26,3 @@ def exact(col: Column) -> Column:
 def int_div(a: str, b: str) -> Column:
     """Exact floor division of two non-negative decimal columns, as bigint."""
     return F.expr(f"`{a}` div `{b}`")
-
-
-def safe_double_ratio(num: Column, den: Column) -> Column:
-    """num / den as a double, null when den is 0 or null."""
-    return F.try_divide(num.cast("double"), den.cast("double"))

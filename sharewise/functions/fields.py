@@ -6,12 +6,12 @@ in double quotes.  Parsing rules:
 
 * split on commas outside double quotes;
 * drop leading blanks (spaces), keep trailing blanks;
-* a field wrapped in double quotes loses them (a doubled quote inside stands
-  for one quote);
+* double quotes are removed wherever they stand (a doubled quote inside quotes
+  stands for one quote); one that is never closed quotes the rest of the line;
 * an empty field is null.
 
-Everything stays in the JVM: a regular-expression split and a ``transform``
-over the resulting array.
+Everything stays in the JVM: a split or a regular-expression extraction and a
+``transform`` over the resulting array.
 """
 
 from __future__ import annotations
@@ -19,34 +19,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma followed by an even number of double quotes up to the end of line,
-# i.e. a comma outside any quoted field.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, read from left to right: quoted runs (the last
+# may lack its closing quote) and anything else but commas.
+FIELD = r',((?:"[^"]*+"?+|[^,"]++)*+)'
 
 MAX_FEATURES = 26
 
 
+def _quoted_fields(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD), F.lit(1))
+
+
 def raw_fields(line: Column) -> Column:
     """The line's fields before cleaning; an empty line gives one empty field.
 
     Lines without a double quote (nearly all) split on a plain comma; only
     quoted lines pay for the quote-aware regular expression.
     """
-    return F.when(line.contains('"'), F.split(line, FIELD_SEPARATOR, -1)).otherwise(F.split(line, ",", -1))
+    return F.when(line.contains('"'), _quoted_fields(line)).otherwise(F.split(line, ",", -1))
 
 
 def _unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field.substr(F.lit(2), F.length(field) - 2), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
+    return F.when(F.rtrim(field) == '""', F.lit("")).otherwise(F.regexp_replace(field, '"("?)', "$1"))
 
 
 def split_fields(line: Column) -> Column:
     """array<string> of cleaned fields (null for empty ones)."""
     plain = F.transform(F.split(line, ",", -1), lambda f: F.nullif(F.ltrim(f), F.lit("")))
-    quoted = F.transform(
-        F.split(line, FIELD_SEPARATOR, -1), lambda f: F.nullif(_unquote(F.ltrim(f)), F.lit(""))
-    )
+    quoted = F.transform(_quoted_fields(line), lambda f: F.nullif(_unquote(F.ltrim(f)), F.lit("")))
     return F.when(line.contains('"'), quoted).otherwise(plain)
 
 

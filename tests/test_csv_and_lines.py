@@ -6,7 +6,9 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from sharewise.functions.fields import field_count, split_fields
 from sharewise.sources.csv import read_feature_csv, read_report_csv, write_report_csv
 from sharewise.sources.deliveries import delivery_files, latest_lines, line_problems, parse_lines
 
@@ -63,13 +65,25 @@ def _fields(line):
         else:
             cur += ch
     parts.append(cur)
-    out = []
-    for p in parts:
-        p = p.lstrip(" ")
-        if len(p) >= 2 and p[0] == '"' and p[-1] == '"':
-            p = p[1:-1].replace('""', '"')
-        out.append(p or None)
-    return out
+    return [re.sub('"("?)', r"\1", p.lstrip(" ")) or None for p in parts]
+
+
+# Lines made up for the test, with the fields they stand for.
+QUOTED_LINES = {
+    '2, FA"x, 3': ["2", "FAx, 3"],
+    '2, "FD-2" , 3': ["2", "FD-2 ", "3"],
+    '2, F"A, b"c, 3': ["2", "FA, bc", "3"],
+    '2, "say ""hi"", then", 3': ["2", 'say "hi", then', "3"],
+    '2, "", 3': ["2", None, "3"],
+    '"2",,"a,b"': ["2", None, "a,b"],
+}
+
+
+def test_quoted_fields_are_read_from_left_to_right(spark):
+    lines = spark.createDataFrame([(line,) for line in QUOTED_LINES], "line string")
+    got = lines.select("line", split_fields(F.col("line")), field_count(F.col("line"))).collect()
+    assert {row[0]: row[1] for row in got} == QUOTED_LINES
+    assert {row[0]: row[2] for row in got} == {line: len(fields) for line, fields in QUOTED_LINES.items()}
 
 
 def _as_int(field):

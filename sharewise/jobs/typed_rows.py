@@ -20,7 +20,6 @@ from sharewise.jobs.duckdb_sql import FEATURE_LONG, RULE_TOTALS, apportioned
 from sharewise.jobs.tables import (
     FEATURE_TABLE,
     SHARE_TOTALS,
-    read_rows,
     read_rules,
     read_table,
     typed_features,
@@ -43,7 +42,7 @@ VIEW = "feature_rows"
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_rows(spark, data_dir, FEATURE_TABLE)
+    return read_table(spark, data_dir, FEATURE_TABLE)
 
 
 def _rows_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str], dict[str, str]]:
@@ -116,17 +115,14 @@ def feature_a_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids found on more than one row, and how many distinct rows they carry.
 
-    Identical rows collapse first (nulls equal), then each Id's copies are
-    counted; both steps aggregate partially before shuffling.
+    Ids are counted alone first; only the rows of repeated ids are then compared
+    in full (nulls equal).
     """
     df = _rows(spark, data_dir).filter(F.col("Id").isNotNull())
-    copies = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    per_id = copies.groupBy("Id").agg(
-        F.sum("_copies").alias("Rows"), F.count(F.lit(1)).alias("Distinct_Rows")
-    )
-    return per_id.filter(F.col("Rows") > 1).select(
-        "Id", F.col("Rows").cast("bigint"), F.col("Distinct_Rows").cast("bigint")
-    )
+    repeated = df.groupBy("Id").agg(F.count(F.lit(1)).alias("Rows")).filter(F.col("Rows") > 1)
+    distinct = df.join(repeated.select("Id"), "Id", "left_semi").distinct()
+    per_id = distinct.groupBy("Id").agg(F.count(F.lit(1)).alias("Distinct_Rows"))
+    return repeated.join(per_id, "Id").select("Id", "Rows", "Distinct_Rows")
 
 
 def preview_order() -> list:
@@ -318,7 +314,15 @@ def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     df, features, rules = _rows_and_rules(spark, data_dir)
     # Three checks read the report: save it once rather than apportion three times.
-    out = materialize(feature_distribution(df, rules, features))
+    return check_report(materialize(feature_distribution(df, rules, features)), df, features)
+
+
+def check_report(out: DataFrame, df: DataFrame, features: list[str]) -> DataFrame:
+    """The checks of report ``out`` over the input ``df``, one row per feature.
+
+    They run before this returns, and a broken one raises ``ValueError`` with
+    the features' names; a feature that the report lacks breaks them too.
+    """
     sums = out.groupBy(NAME).agg(F.sum(exact(F.col("Total"))).alias("_s"))
     rows = attach(out, sums, [NAME], bounded=True)
     s = F.col("_s")
@@ -354,7 +358,7 @@ def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     mono = by_units.groupBy(NAME).agg(
         F.bool_and(F.coalesce(F.col("_min_t") >= F.col("_max_below"), F.lit(True))).alias("Monotone")
     )
-    checks = attach(per, distinct_in, [NAME], bounded=True)
+    checks = attach(distinct_in, per, [NAME], bounded=True, how="left")
     checks = attach(checks, mono, [NAME], bounded=True, how="left")
     rows_match = (F.col("_report_rows") == F.col("_report_values") + F.col("_report_null")) & (
         F.col("_report_rows") == F.col("_input_values")
@@ -365,14 +369,19 @@ def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("Units_Sum").isNull() | (F.col("Units_Sum") == 0)
     )
     all_ok = rows_match & F.col("Floor_Or_Ceil") & monotone & units_ok
-    failed = F.raise_error(F.concat(F.lit("report check failed for "), F.col(NAME)))
-    return checks.select(
+    checked = checks.select(
         NAME,
-        F.when(all_ok, rows_match).otherwise(failed).cast("boolean").alias("Rows_Match"),
+        F.coalesce(rows_match, F.lit(False)).alias("Rows_Match"),
         F.col("Units_Sum").cast("bigint"),
-        F.col("Floor_Or_Ceil"),
+        F.coalesce("Floor_Or_Ceil", F.lit(False)).alias("Floor_Or_Ceil"),
         monotone.alias("Monotone"),
+        F.coalesce(all_ok, F.lit(False)).alias("_ok"),
     )
+    rows = checked.collect()  # one per feature column
+    broken = sorted(row[NAME] for row in rows if not row["_ok"])
+    if broken:
+        raise ValueError(f"report checks failed for {', '.join(broken)}")
+    return df.sparkSession.createDataFrame([tuple(row)[:-1] for row in rows], checked.drop("_ok").schema)
 
 
 def conditional_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,11 @@ width of its line 1; files wider than 26 features are refused.
 
 from __future__ import annotations
 
-import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharewise.jobs.tables import INPUT_LINES, delivered_rules, read_rows
+from sharewise.jobs.tables import INPUT_LINES, delivered_rules, read_table
 from sharewise.operators.apportion import apportion, ranking_keys
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import sql_rules
@@ -28,13 +27,11 @@ from sharewise.sources.deliveries import (
     parse_lines,
 )
 
-log = logging.getLogger(__name__)
-
 PARSED_VIEW = "parsed_lines"
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_rows(spark, data_dir, INPUT_LINES)
+    return read_table(spark, data_dir, INPUT_LINES)
 
 
 def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,20 +50,6 @@ def file_widths(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select(FILE, "N_Fields", "N_Features", "Accepted", "Deliveries")
 
 
-def refuse_wide_files(files: DataFrame, shown: int = 20) -> int:
-    """Log the files that cannot be read (more than 26 or no features).
-
-    Returns how many there are; the message names up to ``shown`` of them.
-    """
-    refused = files.filter(~F.col("Accepted")).select(FILE, "N_Features")
-    count = refused.count()
-    if count:
-        names = [f"{r[0]} ({r[1]} features)" for r in refused.orderBy(FILE).head(shown)]
-        more = f" and {count - shown} more" if count > shown else ""
-        log.warning("refused %d file(s) with an unsupported number of features: %s%s", count, ", ".join(names), more)
-    return count
-
-
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every non-blank line of the readable files, parsed at its file's width."""
     return _parsed(spark, data_dir).select(FILE, "line_no", "Id", "Features", "N")

@@ -8,7 +8,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from sharewise.functions.fields import MAX_FEATURES, feature_names
-from sharewise.operators.partitioning import spread
 from sharewise.operators.rules import rules_from_table
 
 FEATURE_TABLE = "feature_table"
@@ -25,12 +24,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_rows(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table whose rows go through wide per-row work, spread over all cores
-    when its scan has fewer splits than there are cores."""
-    return spread(read_table(spark, data_dir, name))
-
-
 def read_rules(spark: SparkSession, data_dir: str, features: Sequence[str] | None = None) -> dict[str, str]:
     """The rules table as a mapping; with ``features``, only their rules."""
     return rules_from_table(read_table(spark, data_dir, TOTAL_RULES), features=features)

@@ -98,6 +98,10 @@ def _key_columns(values: Sequence[str], method: str) -> tuple[dict[str, Column],
     return cols, list(cols)
 
 
+#: Buckets that a group's values are ranked in first; the final ranking gets `units` rows of each at most.
+RANKING_BUCKETS = 64
+
+
 def rounding_steps(
     totals: DataFrame,
     group: Sequence[str] = ("Feature_Name",),
@@ -147,12 +151,17 @@ def rounding_steps(
     deficits = rows.groupBy(*group).agg(F.sum("Base_Units").alias("_base_sum"))
     deficits = deficits.withColumn("Deficit", (F.lit(units) - F.col("_base_sum")).cast("bigint"))
 
-    # Only rows with a remainder can win a unit, and at most `units` of them.
-    ranking = Window.partitionBy(*group).orderBy(*[F.col(k).asc() for k in keys])
+    # Only rows with a remainder can win a unit, and at most `units` of them:
+    # so many of each bucket of a group's values, then of all its buckets.
+    order = [F.col(k).asc() for k in keys]
+    in_bucket = F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order))
+    in_group = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
     candidates = (
         rows.filter(F.col("_ok") & (F.col("_rem") > 0))
-        .select(*group, *keys)
-        .withColumn("_rn", F.row_number().over(ranking))
+        .select(*group, *keys, F.pmod(F.xxhash64(*values), F.lit(RANKING_BUCKETS)).alias("_bucket"))
+        .withColumn("_rn", in_bucket)
+        .filter(F.col("_rn") <= units)
+        .withColumn("_rn", in_group)
         .filter(F.col("_rn") <= units)
     )
     cutoffs = attach(

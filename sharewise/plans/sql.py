@@ -7,20 +7,19 @@ name, feature columns and literals are bound as named parameters
 rule texts, which are SQL by definition, become part of the statement.
 
 The apportioning is written the same way as the DataFrame operator: grand
-totals and deficits by GROUP BY, at most ``:units`` candidates per group through
-``ROW_NUMBER() ... <= :units`` (a partial ``WindowGroupLimit`` before the
-shuffle), the deficit-th candidate's ranking key as the group's cut-off, and
+totals and deficits by GROUP BY, at most ``:units`` candidates per group, ranked
+within buckets of its values first, the deficit-th candidate's ranking key as the group's cut-off, and
 one join of every row with its group's cut-off.  The ranking key compares
 relative truncation errors exactly (see ``sharewise.operators.apportion``).
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sharewise.functions.fields import MAX_FEATURES
+from sharewise.functions.fields import MAX_FEATURES, feature_names
 
 # Apportioning CTEs over a CTE named `totals` with columns
 # {group}, Feature_Value, Total.  {group} / {group_eq} / {group_t} are filled
@@ -63,10 +62,15 @@ keyed AS (
 deficits AS (
   SELECT {group}, :units - SUM(base) AS k FROM keyed GROUP BY {group}
 ),
+bucketed AS (
+  SELECT {group}, rk,
+         ROW_NUMBER() OVER (PARTITION BY {group}, pmod(xxhash64(Feature_Value), 64) ORDER BY rk) AS rn
+  FROM keyed WHERE ok AND rem > 0
+),
 candidates AS (
   SELECT {group}, rk,
          ROW_NUMBER() OVER (PARTITION BY {group} ORDER BY rk) AS rn
-  FROM keyed WHERE ok AND rem > 0
+  FROM bucketed WHERE rn <= :units
 ),
 cutoffs AS (
   SELECT {hint_d} {group_c}, c.rk AS cutoff
@@ -100,35 +104,31 @@ def _apportion_sql(group: Sequence[str], bounded: bool) -> str:
     )
 
 
-def _rule_case(rules_sql: Mapping[str, str], names: Sequence[str], args: dict) -> str:
-    """CASE choosing each feature's rule text; features sharing a rule share a branch."""
+def _totals_sql(rules_sql: Mapping[str, str], names: Sequence[str], long: Callable[[int, list[str]], str], group: str) -> str:
+    """Totals of every feature, one branch per rule text.
+
+    ``long(r, members)`` gives the rows of the features of rule ``r``.  Each
+    branch groups its own features only, so a distinct count in one rule text
+    does not spread the other features' rows by id.
+    """
     by_rule: dict[str, list[str]] = {}
     for name in names:
         by_rule.setdefault(rules_sql[name], []).append(name)
-    branches = []
-    for r, (text, members) in enumerate(by_rule.items()):
-        params = []
-        for m, member in enumerate(members):
-            key = f"rule{r}_name{m}"
-            args[key] = member
-            params.append(f":{key}")
-        branches.append(f"WHEN Feature_Name IN ({', '.join(params)}) THEN {text}")
-    return (
-        "CASE " + " ".join(branches)
-        + " ELSE raise_error(concat('no rule for feature ', Feature_Name)) END"
+    return " UNION ALL ".join(
+        f"SELECT {group}, CAST({text} AS BIGINT) AS Total FROM ({long(r, members)}) GROUP BY {group}"
+        for r, (text, members) in enumerate(by_rule.items())
     )
 
 
-def _long_sql(features: Sequence[str], args: dict) -> str:
+def _long_sql(rule: int, features: Sequence[str], args: dict) -> str:
     """Unpivot the view's feature columns with ``stack``; null values keep their row."""
     pairs = []
     for i, feature in enumerate(features):
-        args[f"name{i}"] = feature
-        args[f"col{i}"] = feature
-        pairs.append(f":name{i}, CAST(IDENTIFIER(:col{i}) AS STRING)")
-    args["n_features"] = len(features)
+        args[f"feature{rule}_{i}"] = feature
+        pairs.append(f":feature{rule}_{i}, CAST(IDENTIFIER(:feature{rule}_{i}) AS STRING)")
+    args[f"features{rule}"] = len(features)
     return (
-        "SELECT Id, N, stack(:n_features, " + ", ".join(pairs) + ") AS (Feature_Name, Feature_Value)"
+        f"SELECT *, stack(:features{rule}, " + ", ".join(pairs) + ") AS (Feature_Name, Feature_Value)"
         " FROM IDENTIFIER(:view)"
     )
 
@@ -141,20 +141,19 @@ def _check(features: Sequence[str], rules_sql: Mapping[str, str]) -> None:
             raise ValueError(f"no rule for feature {feature}")
 
 
+def _feature_totals(features: Sequence[str], rules_sql: Mapping[str, str], args: dict) -> str:
+    return _totals_sql(
+        rules_sql, features, lambda r, members: _long_sql(r, members, args), "Feature_Name, Feature_Value"
+    )
+
+
 def feature_totals_sql(
     spark: SparkSession, view: str, features: Sequence[str], rules_sql: Mapping[str, str]
 ) -> DataFrame:
     """``Feature_Name, Feature_Value, Total`` for the features of a view."""
     _check(features, rules_sql)
     args: dict = {"view": view}
-    long = _long_sql(features, args)
-    case = _rule_case(rules_sql, features, args)
-    text = f"""
-WITH long AS ({long})
-SELECT Feature_Name, Feature_Value, CAST({case} AS BIGINT) AS Total
-FROM long GROUP BY Feature_Name, Feature_Value
-"""
-    return spark.sql(text, args=args)
+    return spark.sql(_feature_totals(features, rules_sql, args), args=args)
 
 
 def feature_distribution_sql(
@@ -167,14 +166,8 @@ def feature_distribution_sql(
     """The distribution report as one SQL statement over ``view``."""
     _check(features, rules_sql)
     args: dict = {"view": view, "units": units}
-    long = _long_sql(features, args)
-    case = _rule_case(rules_sql, features, args)
     text = f"""
-WITH long AS ({long}),
-totals AS (
-  SELECT Feature_Name, Feature_Value, CAST({case} AS BIGINT) AS Total
-  FROM long GROUP BY Feature_Name, Feature_Value
-),
+WITH totals AS ({_feature_totals(features, rules_sql, args)}),
 {_apportion_sql(["Feature_Name"], bounded=True)}
 """
     return spark.sql(text, args=args)
@@ -189,17 +182,19 @@ def file_report_sql(
     """Per-file report over a view of parsed lines
     ``(source_file, Id, Features array<string>, N)``."""
     args: dict = {"view": view, "units": units}
-    names = [f"Feature_{chr(65 + i)}" for i in range(MAX_FEATURES)]
-    case = _rule_case(rules_sql, [n for n in names if n in rules_sql], args)
+    names = [name for name in feature_names(MAX_FEATURES) if name in rules_sql]
+
+    def of_rule(r: int, members: Sequence[str]) -> str:
+        args.update({f"feature{r}_{i}": name for i, name in enumerate(members)})
+        return f"SELECT * FROM long WHERE Feature_Name IN ({', '.join(f':feature{r}_{i}' for i in range(len(members)))})"
+
+    totals = _totals_sql(rules_sql, names, of_rule, "source_file, Feature_Name, Feature_Value")
     text = f"""
 WITH long AS (
   SELECT source_file, Id, N, concat('Feature_', char(65 + pos)) AS Feature_Name, value AS Feature_Value
   FROM IDENTIFIER(:view) LATERAL VIEW posexplode(Features) p AS pos, value
 ),
-totals AS (
-  SELECT source_file, Feature_Name, Feature_Value, CAST({case} AS BIGINT) AS Total
-  FROM long GROUP BY source_file, Feature_Name, Feature_Value
-),
+totals AS ({totals}),
 {_apportion_sql(["source_file", "Feature_Name"], bounded=False)}
 """
     return spark.sql(text, args=args)

@@ -13,6 +13,7 @@ columns and repeated rows are kept as they are.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -38,43 +39,56 @@ class Pieces:
     ids: dict[str, int]
     scores: dict[str, float]
     bytes: list[int]
-    texts: list[str] = field(default_factory=list)
+    texts: list[bytes] = field(default_factory=list)  # by id, in UTF-8
     byte_score: float = -1e6
 
     def __post_init__(self) -> None:
         self.longest = max(map(len, self.ids), default=1)
+        # Scores of pieces, and minus infinity for what only begins one.
+        self.begun = {piece[:end]: -math.inf for piece in self.ids for end in range(1, len(piece))} | self.scores
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of the best cut of ``text``, given out as soon as they are final."""
-        best: list[tuple[float, int]] = [(0.0, 0)]  # score of the best path to each boundary, and the one before it
-        begin = 0  # boundary that best[0] belongs to
-        for end in range(1, len(text) + 1):
-            found = (best[end - 1 - begin][0] + self.byte_score, end - 1)
-            for start in range(max(begin, end - self.longest), end):
-                score = self.scores.get(text[start:end])
-                if score is not None:
-                    found = max(found, (best[start - begin][0] + score, start))
-            best.append(found)
-            if end - begin >= 2 * self.longest and end < len(text):
-                met = self._met(best, begin, end)
+        size, begun, byte_score = len(text), self.begun.get, self.byte_score
+        begin = 0  # boundary that the first element of both lists belongs to
+        best, before = [0.0], [0]  # score of the best path to each boundary, and the boundary before it
+        for start in range(size):
+            here = best[start - begin]
+            if len(best) == start - begin + 1:
+                best.append(-math.inf)
+                before.append(start)
+            if here + byte_score >= best[start + 1 - begin]:
+                best[start + 1 - begin], before[start + 1 - begin] = here + byte_score, start
+            for end in range(start + 1, size + 1):
+                score = begun(text[start:end])
+                if score is None:
+                    break
+                at = end - begin
+                if at == len(best):
+                    best.append(-math.inf)
+                    before.append(start)
+                if here + score >= best[at]:
+                    best[at], before[at] = here + score, start
+            if start - begin >= 2 * self.longest:
+                met = self._met(best, before, begin, start + 1)
                 if met > begin:
-                    yield from self._path(text, best, begin, met)
-                    best, begin = best[met - begin :], met
-        yield from self._path(text, best, begin, len(text))
+                    yield from self._path(text, before, begin, met)
+                    best, before, begin = best[met - begin :], before[met - begin :], met
+        yield from self._path(text, before, begin, size)
 
-    def _met(self, best: list[tuple[float, int]], begin: int, end: int) -> int:
-        """The last boundary that the paths to all of the window's boundaries share."""
-        open_paths = set(range(end - self.longest + 1, end + 1))
+    def _met(self, best: list[float], before: list[int], begin: int, start: int) -> int:
+        """The last boundary that the paths to ``start`` and to all reached beyond it share."""
+        open_paths = {at for at in range(start, begin + len(best)) if best[at - begin] > -math.inf}
         while len(open_paths) > 1:
             last = max(open_paths)
             open_paths.remove(last)
-            open_paths.add(best[last - begin][1])
+            open_paths.add(before[last - begin])
         return open_paths.pop()
 
-    def _path(self, text: str, best: list[tuple[float, int]], begin: int, end: int) -> list[int]:
+    def _path(self, text: str, before: list[int], begin: int, end: int) -> list[int]:
         cuts = [end]
         while cuts[-1] > begin:
-            cuts.append(best[cuts[-1] - begin][1])
+            cuts.append(before[cuts[-1] - begin])
         out: list[int] = []
         for start, stop in zip(reversed(cuts), reversed(cuts[:-1])):
             piece = text[start:stop]
@@ -86,11 +100,7 @@ class Pieces:
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` were made from."""
-        parts: list[bytes] = []
-        for i in ids:
-            text = self.texts[i]
-            parts.append(bytes([self.bytes.index(i)]) if not text else text.replace(SPACE, " ").encode())
-        return b"".join(parts).decode("utf-8", "surrogatepass")[1:]
+        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
 
 
 def load_pieces(path: str) -> Pieces:
@@ -101,10 +111,13 @@ def load_pieces(path: str) -> Pieces:
     size = model.get_piece_size()
     plain = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     ids = {model.id_to_piece(i): i for i in plain}
-    texts = [""] * size
+    by_byte = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
+    texts = [b""] * size
     for piece, i in ids.items():
-        texts[i] = piece
-    return Pieces(ids, {piece: model.get_score(i) for piece, i in ids.items()}, [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)], texts)
+        texts[i] = piece.replace(SPACE, " ").encode()
+    for b, i in enumerate(by_byte):
+        texts[i] = bytes([b])
+    return Pieces(ids, {piece: model.get_score(i) for piece, i in ids.items()}, by_byte, texts)
 
 
 def _units(text: str) -> list[str]:
@@ -126,9 +139,11 @@ def encode_pieces(documents: DataFrame, pieces: Pieces, column: str = "piece_ids
         known = WordIds(lambda words: [list(shared.value.search(word)) for word in words])
         for texts in batches:
             if by_word:
-                ids, lengths = known.of_texts([_units(text) if text else [] for text in texts])
-                ends = lengths.cumsum()
-                found = [ids[e - n : e] for e, n in zip(ends.tolist(), lengths.tolist())]
+                found = []
+                for at in range(0, len(texts), 200):  # so that the words of a few texts are in memory at a time
+                    ids, lengths = known.of_texts([_units(text) if text else [] for text in texts[at : at + 200]])
+                    ends = lengths.cumsum()
+                    found += [ids[e - n : e] for e, n in zip(ends.tolist(), lengths.tolist())]
             else:
                 found = [list(shared.value.search("".join(_units(text)))) if text else [] for text in texts]
             yield pd.Series([None if text is None else x for text, x in zip(texts, found)], dtype=object)
@@ -142,7 +157,7 @@ def decode_pieces(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", co
 
     @F.pandas_udf("string")
     def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if row is None else shared.value.decode(row) for row in rows], dtype=object)
+        return pd.Series([None if row is None else shared.value.decode(row.tolist()) for row in rows], dtype=object)
 
     return encoded.withColumn(column, decode(ids))
 

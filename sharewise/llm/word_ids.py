@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 #: Words that a task remembers before it starts afresh.
-REMEMBERED = 2_000_000
+REMEMBERED = 500_000
 
 
 class WordIds:
@@ -19,13 +19,24 @@ class WordIds:
         self.ids = np.zeros(0, np.int32)
         self.first = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
+        self.used = 0
+
+    @staticmethod
+    def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
+        """``values`` written from ``at`` on, in a longer array if there is no room."""
+        end = at + len(values)
+        if end > len(array):
+            array = np.concatenate([array[:at], np.zeros(2 * end - at, array.dtype)])
+        array[at:end] = values
+        return array
 
     def _learn(self, words: list) -> None:
         found = self.encode(words)
         length = np.fromiter(map(len, found), np.int64, len(found))
-        self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(length) - length])
-        self.length = np.concatenate([self.length, length])
-        self.ids = np.concatenate([self.ids, np.fromiter((i for ids in found for i in ids), np.int32)])
+        self.first = self._put(self.first, len(self.number), self.used + np.cumsum(length) - length)
+        self.length = self._put(self.length, len(self.number), length)
+        self.ids = self._put(self.ids, self.used, np.fromiter((i for ids in found for i in ids), np.int32))
+        self.used += int(length.sum())
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
 
     def of_texts(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:

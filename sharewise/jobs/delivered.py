@@ -8,12 +8,14 @@ width of its line 1; files wider than 26 features are refused.
 
 from __future__ import annotations
 
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharewise.jobs.tables import INPUT_LINES, delivered_rules, read_table
 from sharewise.operators.apportion import apportion, ranking_keys
+from sharewise.operators.checkpoints import checkpoint_dir
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import sql_rules
 from sharewise.operators.totals import NAME, VALUE, long_totals
@@ -56,8 +58,15 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def problem_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines the permissive reader would fill, cut or skip, with the reason."""
-    return line_problems(latest_lines(_lines(spark, data_dir)))
+    """Lines the permissive reader would fill, cut or skip, with the reason.
+
+    They are written aside below the checkpoint folder, to be looked at or sent
+    back, and read from there.
+    """
+    found = line_problems(latest_lines(_lines(spark, data_dir)))
+    aside = f"{checkpoint_dir(spark)}/problem-lines-{uuid4().hex}"
+    found.write.parquet(aside)
+    return spark.read.schema(found.schema).parquet(aside)
 
 
 def file_reports(lines: DataFrame, rules: dict[str, str], keep: list[str] | tuple[str, ...] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ null id, so the first step already reduces them to one row per value.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,11 +84,14 @@ def long_totals(
     id_col: str = "Id",
     measure: str = "N",
     by: Sequence[str] = (),
+    fold: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """Totals from long rows ``by..., Id, N, Feature_Name, Feature_Value``.
 
     ``rules`` maps every feature name that may occur to a named rule; a name
-    outside it fails the job, naming the feature.
+    outside it fails the job, naming the feature.  ``fold`` turns values into
+    the form that they are reported in.  It runs on the distinct values of each
+    feature (with their ids where the rule counts distinct ids), not on every row.
     """
     by = list(by)
     for feature, rule in rules.items():
@@ -101,7 +104,7 @@ def long_totals(
     name = F.col(NAME)
     missing = F.raise_error(F.concat(F.lit("no rule for feature "), name))
 
-    if not distinct:
+    if not distinct and fold is None:
         agg = long.groupBy(*keys).agg(
             F.sum(measure).alias("_sum"), F.count(id_col).alias("_count")
         )
@@ -116,6 +119,10 @@ def long_totals(
     first = long.groupBy(*keys, distinct_id.alias("_id")).agg(
         F.sum(measure).alias("_sum"), F.count(id_col).alias("_count")
     )
+    if fold is not None:
+        first = first.withColumn(VALUE, fold(F.col(VALUE))).groupBy(*keys, "_id").agg(
+            F.sum("_sum").alias("_sum"), F.sum("_count").alias("_count")
+        )
     second = first.groupBy(*keys).agg(
         F.sum("_sum").alias("_sum"),
         F.sum("_count").alias("_count"),

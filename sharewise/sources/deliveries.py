@@ -106,9 +106,13 @@ def line_problems(latest: DataFrame) -> DataFrame:
     width), ``null_id``, ``null_measure`` (measure field present but empty)
     and ``bad_measure`` (present, not an int).  Clean lines give no row.
     """
+    # Split in a projection of its own: every check reads the same fields.
+    split = latest.filter(F.col("Accepted")).select(
+        FILE, "line_no", "line", "N_Features", split_fields(F.col("line")).alias("_fields")
+    )
     w2 = F.col("N_Features") + 2
-    n = field_count(F.col("line"))
-    fields = split_fields(F.col("line"))
+    fields = F.col("_fields")
+    n = F.size(fields)
     measure = F.try_element_at(fields, w2.cast("int"))
     blank = F.col("line") == ""
     present = ~blank & (n >= w2)
@@ -120,7 +124,7 @@ def line_problems(latest: DataFrame) -> DataFrame:
         F.when(present & measure.isNull(), F.lit("null_measure")),
         F.when(present & measure.isNotNull() & parse_int(measure).isNull(), F.lit("bad_measure")),
     )
-    found = latest.filter(F.col("Accepted")).select(
+    found = split.select(
         FILE, "line_no", F.filter(checks, lambda c: c.isNotNull()).alias("_problems")
     )
     return found.select(FILE, "line_no", F.explode("_problems").alias("Problem"))

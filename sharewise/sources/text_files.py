@@ -11,19 +11,22 @@ row per split, so no task ever holds a whole file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 TEXT_SCHEMA = "value string, source_file string, landed_at_us bigint"
 
 
-def _splits(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+def _deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    return _splits(spark.read.schema(TEXT_SCHEMA).text(root), F.col("source_file"), F.col("landed_at_us"))
+
+
+def _splits(text: DataFrame, name: Column, landed_at_us: Column) -> tuple[DataFrame, DataFrame]:
     """Lines tagged with their split and position, and one row per split with
     its first position and the number of lines before it in its file."""
-    raw = spark.read.schema(TEXT_SCHEMA).text(root)
-    tagged = raw.select(
-        "source_file",
-        "landed_at_us",
+    tagged = text.select(
+        name.alias("source_file"),
+        landed_at_us.alias("landed_at_us"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_pos"),
@@ -53,7 +56,7 @@ def _numbered(tagged: DataFrame, splits: DataFrame) -> DataFrame:
 def delivered_text(spark: SparkSession, root: str) -> DataFrame:
     """``source_file, landed_at_us, line_no, value`` for every line of every
     delivery under ``root``: the text unchanged, blank lines included."""
-    return _numbered(*_splits(spark, root))
+    return _numbered(*_deliveries(spark, root))
 
 
 def latest_text_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -62,7 +65,7 @@ def latest_text_lines(spark: SparkSession, root: str) -> DataFrame:
     The latest delivery of each file is found from the split figures (a few
     rows per file), and only its splits are numbered and kept.
     """
-    tagged, splits = _splits(spark, root)
+    tagged, splits = _deliveries(spark, root)
     latest = splits.groupBy(F.col("source_file").alias("_file")).agg(F.max("landed_at_us").alias("_latest"))
     kept = splits.join(
         latest,
@@ -70,3 +73,17 @@ def latest_text_lines(spark: SparkSession, root: str) -> DataFrame:
         "left_semi",
     )
     return _numbered(tagged, kept).select("source_file", "line_no", "value")
+
+
+def plain_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``source_file, line_no, landed_at, line`` of plain text files.
+
+    ``path`` is a file, a folder (read with its subfolders) or a glob.  A file
+    goes by its full path and landed when it was last modified.
+    """
+    text = spark.read.option("recursiveFileLookup", "true").text(path)
+    landed = F.unix_micros("_metadata.file_modification_time")
+    numbered = _numbered(*_splits(text, F.col("_metadata.file_path"), landed))
+    return numbered.select(
+        "source_file", "line_no", F.timestamp_micros("landed_at_us").alias("landed_at"), F.col("value").alias("line")
+    )

@@ -273,3 +273,34 @@ def test_file_mix_distance_matches_exact_fractions(spark, folder):
             assert abs(got[key][1] - float(dist)) < 1e-9, key
     assert got[("zero.csv", "Feature_A")] == (1, None)
     assert any(d is not None and d > 0.1 for _, d in got.values())
+
+
+def _brute_file_steps():
+    totals = _brute_totals(LINES, dict(RULES), per_file=True)
+    return totals, brute_steps([((f, name), v, t) for (f, name, v), t in totals.items()])
+
+
+def test_distinct_report_rows_across_files(spark, folder):
+    totals, steps = _brute_file_steps()
+    want = set()
+    for (f, name, v), t in totals.items():
+        units = steps[((f, name), v)]["units"]
+        want.add((name, v, t, None if units is None else units / 1000))
+    got = [tuple(r) for r in delivered.distinct_file_report_rows(spark, folder).collect()]
+    assert len(got) == len(set(got)) < len(totals)
+    assert set(got) == want
+
+
+def test_per_file_summary(spark, folder):
+    totals, steps = _brute_file_steps()
+    parsed = {"quoted.csv": 1, "redone.csv": 1, "fixed.csv": 4, "copy.csv": 2, "shrunk.csv": 1, "late.csv": 2, "zero.csv": 1}
+    want = {}
+    for (f, name, v), _ in totals.items():
+        step = steps[((f, name), v)]
+        values = sum(1 for g, n, _ in totals if (g, n) == (f, name))
+        want[f, name] = (dict(RULES)[name], values, parsed[f], step["S"], step["k"])
+    got = {
+        (r.source_file, r.Feature_Name): (r.Rule, r.Value_Count, r.Parsed_Rows, r.Sum_total, r.Deficit)
+        for r in delivered.per_file_summary(spark, folder).collect()
+    }
+    assert got == want

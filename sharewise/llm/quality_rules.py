@@ -1,10 +1,11 @@
 """Weakly supervised quality: rules vote, their accuracies are estimated, votes are weighed.
 
 Each rule looks at one measure of a text and votes good (1), bad (-1) or
-abstains (0).  The rules of a *facet* (readable text, civil tone) vote on the same
-hidden yes/no question.  Expectation-maximisation over the counts of vote
+abstains (0).  The rules of a *facet* (plain characters, readable text, civil
+tone) vote on the same hidden yes/no question.  Expectation-maximisation over the counts of vote
 patterns, at most 3 ** rules of them however many documents there are, gives
-each rule's probability of every vote for good and for bad texts.  Labels serve only to
+each rule's probability of either vote for good and for bad texts.  To abstain is
+no evidence: a lone insult in a long text says neither.  Labels serve only to
 extend the list of insults.  A text's quality is the product of its facets' posterior
 probabilities, and it is kept when that is at least ``KEEP``.
 
@@ -26,7 +27,7 @@ from sharewise.llm.tables import ascii_lower, read
 from sharewise.llm.text_measures import PUNCTUATION, measures
 
 KEEP = 0.5
-VOTES = (-1, 0, 1)
+VOTES = (-1, 1)
 #: Insults in English; those of other languages are learnt from labelled texts.
 INSULTS = (
     "bastard", "clown", "cretin", "degenerate", "disgusting", "dumb", "dumbass", "fool", "idiot", "idiotic", "idiots",
@@ -80,9 +81,13 @@ class Rule:
 def facets() -> dict[str, list[Rule]]:
     words = F.greatest(F.col("m.n_words"), F.lit(1))
     ends = F.col("m.n_ends") / words
+    chars = F.greatest(F.col("m.word_chars"), F.lit(1))
     return {
+        "plain": [
+            Rule("symbols a word", F.col("m.n_symbols") / words, 0.02, 0.1),
+            Rule("symbols a character", F.col("m.n_symbols") / chars, 0.004, 0.02),
+        ],
         "readable": [
-            Rule("symbols", F.col("m.n_symbols") / words, 0.02, 0.1),
             Rule("capitals", F.col("m.n_upper_words") / words, 0.1, 0.4),
             Rule("repeats", F.col("m.n_repeat_words") / words, 0.1, 0.25),
             Rule("one word", F.col("m.n_top_word") / words, 0.15, 0.3),
@@ -100,7 +105,7 @@ def facets() -> dict[str, list[Rule]]:
 
 @dataclass(frozen=True)
 class VoteModel:
-    """``prior``: share of good texts; ``good`` and ``bad``: per rule, the probability of each vote."""
+    """``prior``: share of good texts; ``good`` and ``bad``: per rule, the probability of each vote it casts."""
 
     prior: float
     good: list[dict[int, float]]
@@ -108,7 +113,7 @@ class VoteModel:
 
     def log_odds(self, votes: Sequence[int]) -> float:
         return math.log(self.prior / (1 - self.prior)) + sum(
-            math.log(g[v] / b[v]) for g, b, v in zip(self.good, self.bad, votes, strict=True)
+            math.log(g[v] / b[v]) for g, b, v in zip(self.good, self.bad, votes, strict=True) if v
         )
 
 
@@ -119,7 +124,8 @@ def _votes_by_class(patterns: dict[tuple[int, ...], float], right: int, smoothin
     for k in range(rules):
         count = {v: smoothing * (4.0 if v == right else 1.0) for v in VOTES}
         for votes, n in patterns.items():
-            count[votes[k]] += n
+            if votes[k]:
+                count[votes[k]] += n
         total = sum(count.values())
         out.append({v: n / total for v, n in count.items()})
     return out
@@ -150,7 +156,7 @@ def _posterior(model: VoteModel, rules: list[Rule]) -> Column:
     odds = F.lit(math.log(model.prior / (1 - model.prior)))
     for rule, good, bad in zip(rules, model.good, model.bad, strict=True):
         weight = {v: math.log(good[v] / bad[v]) for v in VOTES}
-        odds = odds + F.when(rule.vote() == -1, weight[-1]).when(rule.vote() == 1, weight[1]).otherwise(weight[0])
+        odds = odds + F.when(rule.vote() == -1, weight[-1]).when(rule.vote() == 1, weight[1]).otherwise(0.0)
     return 1 / (1 + F.exp(-odds))
 
 

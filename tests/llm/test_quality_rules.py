@@ -1,5 +1,6 @@
 """Text measures against plain Python, and the vote model on votes drawn from known accuracies."""
 
+import math
 import random
 
 import pytest
@@ -32,6 +33,7 @@ def test_votes_reveal_the_hidden_class():
     right = sum((model.log_odds(votes) > 0) == good for votes, good in truth)
     assert right / len(truth) > 0.93
     assert model.prior == pytest.approx(0.85, abs=0.05)
+    assert model.log_odds((0, 0, 0, 0)) == pytest.approx(math.log(model.prior / (1 - model.prior)))
 
 
 def test_labelled_documents(spark, documents, no_documents, sf001):

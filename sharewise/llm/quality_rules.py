@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharewise.llm.tables import ascii_lower, read
+from sharewise.llm.tables import ascii_lower, read, saved
 from sharewise.llm.text_measures import PUNCTUATION, measures
 
 KEEP = 0.5
@@ -160,11 +160,14 @@ def _posterior(model: VoteModel, rules: list[Rule]) -> Column:
     return 1 / (1 + F.exp(-odds))
 
 
-def score_quality(documents: DataFrame, insults: Sequence[str] = INSULTS) -> DataFrame:
-    """Each row of ``documents`` as ``row``, with its measures ``m``, ``base_failed`` and ``quality``."""
-    of_text = measures(insults)
+def score_quality(documents: DataFrame, insults: Sequence[str] = INSULTS, carried: str = "*") -> DataFrame:
+    """The ``carried`` columns of ``documents`` as ``row``, with measures ``m``, ``base_failed`` and ``quality``.
+
+    Texts are measured once and saved with their measures, which the vote counts
+    and the verdicts both read.
+    """
     by_facet = facets()
-    measured = documents.select(of_text("text").alias("m"))
+    measured = saved(documents.select(F.struct(carried).alias("row"), measures(insults)("text").alias("m")), "text-measures")
     votes = [F.array(*(rule.vote() for rule in rules)).alias(name) for name, rules in by_facet.items()]
     counted = measured.select(*votes).groupBy(*by_facet).count().collect()
     quality = F.lit(1.0)
@@ -174,9 +177,7 @@ def score_quality(documents: DataFrame, insults: Sequence[str] = INSULTS) -> Dat
             patterns[tuple(row[name])] = patterns.get(tuple(row[name]), 0) + row["count"]
         quality = quality * _posterior(fit_votes(patterns), rules)
     failed = (F.col("m.n_words") < 20) | (100 * F.col("m.n_repeat_words") > 30 * F.col("m.n_words"))
-    return documents.select(F.struct("*").alias("row"), of_text("text").alias("m")).select(
-        "row", "m", failed.alias("base_failed"), quality.alias("quality")
-    )
+    return measured.select("row", "m", failed.alias("base_failed"), quality.alias("quality"))
 
 
 def keep_good(documents: DataFrame, insults: Sequence[str] = INSULTS, keep: float = KEEP) -> DataFrame:
@@ -188,7 +189,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict for every document of a data folder."""
     documents = read(spark, data_dir, "documents").select("doc_id", "text")
     insults = {*INSULTS, *learn_insults(documents, read(spark, data_dir, "labels"))}
-    scored = score_quality(documents, sorted(insults))
+    scored = score_quality(documents, sorted(insults), "doc_id")
     return scored.select(
         "row.doc_id", "m.n_words", "m.word_chars", "m.n_symbols", "m.n_dup_lines", "m.n_repeat_words",
         "base_failed", (~F.col("base_failed") & (F.col("quality") >= KEEP)).alias("kept"), "quality",

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sharewise.functions.fields import MAX_FEATURES, feature_names
 from sharewise.operators.rules import rules_from_table
 
+DELIVERY_NOTES = "delivery_notes"
+FEATURE_CHANGES = "feature_changes"
 FEATURE_TABLE = "feature_table"
 INPUT_LINES = "input_lines"
 SHARE_TOTALS = "share_totals"

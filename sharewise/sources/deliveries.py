@@ -99,12 +99,12 @@ def parse_lines(latest: DataFrame) -> DataFrame:
     )
 
 
-def line_problems(latest: DataFrame) -> DataFrame:
-    """``source_file, line_no, Problem``: one row per line and problem found.
+def problems_by_line(latest: DataFrame) -> DataFrame:
+    """``source_file, line_no, Problems`` of every line of the accepted files.
 
     Problems: ``blank``, ``short`` and ``long`` (field count against the file's
     width), ``null_id``, ``null_measure`` (measure field present but empty)
-    and ``bad_measure`` (present, not an int).  Clean lines give no row.
+    and ``bad_measure`` (present, not an int).  A clean line has an empty array.
     """
     # Split in a projection of its own: every check reads the same fields.
     split = latest.filter(F.col("Accepted")).select(
@@ -124,10 +124,12 @@ def line_problems(latest: DataFrame) -> DataFrame:
         F.when(present & measure.isNull(), F.lit("null_measure")),
         F.when(present & measure.isNotNull() & parse_int(measure).isNull(), F.lit("bad_measure")),
     )
-    found = split.select(
-        FILE, "line_no", F.filter(checks, lambda c: c.isNotNull()).alias("_problems")
-    )
-    return found.select(FILE, "line_no", F.explode("_problems").alias("Problem"))
+    return split.select(FILE, "line_no", F.filter(checks, lambda c: c.isNotNull()).alias("Problems"))
+
+
+def line_problems(latest: DataFrame) -> DataFrame:
+    """``source_file, line_no, Problem``: one row per line and problem found."""
+    return problems_by_line(latest).select(FILE, "line_no", F.explode("Problems").alias("Problem"))
 
 
 def long_features(parsed: DataFrame, keep: list[str] | tuple[str, ...] = (FILE,)) -> DataFrame:

@@ -1,10 +1,12 @@
 """Reports by sender, month-end comparisons and feature dependencies, on rows made up here."""
 
 import datetime as dt
+import os
 import random
 import tempfile
 from collections import Counter, defaultdict
 
+import duckdb
 import pytest
 
 from sharewise.jobs import dependencies, row_changes, senders
@@ -71,6 +73,15 @@ def test_announced_files(spark, folder):
     }
 
 
+def test_announced_files_equal_their_sql(spark):
+    tables = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    with duckdb.connect() as db:
+        for name in ("delivery_notes", "input_lines"):
+            db.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables}/{name}.parquet')")
+        expected = db.execute(senders.ANNOUNCED_FILES_SQL).fetchall()
+    assert sorted(map(tuple, senders.announced_files(spark, tables).collect())) == sorted(expected)
+
+
 def test_sender_quality(spark, folder):
     got = {r.sender: tuple(r)[1:] for r in senders.sender_quality(spark, folder).collect()}
     assert got == {

@@ -40,24 +40,29 @@ def test_scores_equal_plain_stupid_backoff(spark, documents, no_documents, order
     total = sum(n for gram, n in counts.items() if len(gram) == 1)
 
     def score(words):
-        own = {n: Counter(tuple(words[i : i + n]) for i in range(len(words) - n + 1)) for n in range(1, order + 1)}
+        own = Counter(tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
         logs = []
-        for at in range(order - 1, len(words)):
-            whole = tuple(words[at - order + 1 : at + 1])
-            gram, factor = whole, 1.0
-            while len(gram) > 1 and counts[gram] <= own[order][whole]:
+        for at in range(1, len(words)):
+            gram, factor = tuple(words[max(0, at - order + 1) : at + 1]), 1.0
+            while len(gram) > 1 and counts[gram] <= own[gram]:
                 gram, factor = gram[1:], factor * 0.4
-            logs.append(math.log(factor * ((counts[gram] - own[order][whole]) / counts[gram[:-1]] if len(gram) > 1 else counts[gram] / total)))
+            others = counts[gram] - own[gram]
+            logs.append(math.log(factor * (others / counts[gram[:-1]] if len(gram) > 1 else max(others, 0.5) / total)))
         return sum(logs) / len(logs) if logs else None
 
     got = {r.doc_id: r for r in score_documents(documents.where("NOT doc_id <=> 5"), order=order).collect()}
-    if order == 2:
-        for doc_id, words in texts.items():
-            assert got[doc_id].n_words == len(words)
-            assert got[doc_id].score == pytest.approx(score(words), rel=1e-6) if len(words) > 1 else got[doc_id].score is None
-        assert score_documents(no_documents).count() == 0
-    else:
-        assert all(r.score is None or r.score < 0 for r in got.values())
+    for doc_id, words in texts.items():
+        assert got[doc_id].n_words == len(words)
+        assert got[doc_id].score == pytest.approx(score(words), rel=1e-6) if len(words) > 1 else got[doc_id].score is None
+    assert score_documents(no_documents, order=order).count() == 0
+
+
+def test_unknown_words_score_lowest(spark):
+    # Gibberish made up for the test, in a corpus of over a million words.
+    plain = [(i, " ".join(f"word{(i + k * k) % 700}" for k in range(600))) for i in range(2000)]
+    odd = [(-1, " ".join(f"zq{i}" for i in range(300))), (-2, " ".join(f"xv{i}" for i in range(300))), (-3, "qqq " * 300)]
+    got = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(plain + odd, "doc_id long, text string")).collect()}
+    assert max(got[i] for i, _ in odd) < min(got[i] for i, _ in plain)
 
 
 def test_shards(spark, documents, no_documents):

@@ -1,9 +1,14 @@
 """Dropping lines that a site repeats on many of its pages.
 
 A line is boilerplate of a site when more than ``MAX_SHARE`` of the site's
-pages contain it, and at least ``MIN_PAGES`` do (so that a site of one or two
-pages keeps its text).  Lines are compared without surrounding blanks, by their
-64-bit hash within the site.
+distinct texts contain it, and at least ``MIN_PAGES`` do (so that a site of one or
+two pages keeps its text).  Lines are compared without surrounding blanks, by
+their hash and length within the site.
+
+Copies of an article don't make its lines boilerplate.  Pages with the same lines
+count as one text.  So do edited copies, for the lines they share: where repeated
+lines make up ``COPIED`` of a page, the page stands for the least of them, which
+it has in common with nearly all other copies.
 
 A site with L lines on the average page has at most L / MAX_SHARE such lines,
 however many pages it has, so they fit in one row per site.  Only built-in
@@ -11,7 +16,7 @@ Spark expressions are used.
 
 Pages without a site form one site together with those whose site is empty.
 Blank lines and null texts stay as they are; a page of nothing but boilerplate
-stays with an empty text; repeated rows count as pages of their own.
+stays with an empty text.
 """
 
 from __future__ import annotations
@@ -23,27 +28,40 @@ from sharewise.llm.tables import read, saved
 
 MAX_SHARE = 0.1
 MIN_PAGES = 5
+#: Share of a page's characters in repeated lines from which it counts as an edited copy.
+COPIED = 0.8
+#: The low bits of a line's key hold its length.
+LENGTH = (1 << 16) - 1
 
 
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    length = F.least(F.length(F.trim(line)), F.lit(LENGTH)).cast("long")
+    return F.xxhash64(F.trim(line)).bitwiseAND(F.lit(~LENGTH)).bitwiseOR(length)
+
+
+def _characters(lines: str) -> Column:
+    return F.aggregate(lines, F.lit(0).cast("long"), lambda total, line: total + line.bitwiseAND(F.lit(LENGTH)))
 
 
 def site_boilerplate(
     pages: DataFrame, site: str, text: str, max_share: float = MAX_SHARE, min_pages: int = MIN_PAGES
 ) -> DataFrame:
     """One row per site that has boilerplate: the hashes of those lines."""
-    of_site = pages.select(F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site"), F.col(text).alias("text"))
-    filled = F.filter(F.split("text", "\n"), lambda line: F.trim(line) != "")
-    lines = of_site.select("site", F.explode(F.array_distinct(F.transform(filled, _key))).alias("line"))
-    with_line = lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line")).where(F.col("with_line") >= min_pages)
-    all_pages = of_site.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
-    return (
-        with_line.join(all_pages, "site")
-        .where(F.col("with_line") > max_share * F.col("pages"))
-        .groupBy("site")
-        .agg(F.collect_list("line").alias("boilerplate"))
-    )
+    filled = F.filter(F.split(F.col(text), "\n"), lambda line: F.trim(line) != "")
+    of_site = F.coalesce(F.col(site).cast("string"), F.lit("")).alias("site")
+    texts = saved(pages.select(of_site, F.array_distinct(F.transform(filled, _key)).alias("lines")).distinct(), "site-texts")
+    least = texts.groupBy("site").agg((F.count(F.lit(1)) * max_share).alias("least"))
+
+    def common(lines: DataFrame) -> DataFrame:
+        """One row per site with those of its lines that enough rows have."""
+        counts = lines.groupBy("site", "line").agg(F.count(F.lit(1)).alias("with_line")).where(F.col("with_line") >= min_pages)
+        return counts.join(least, "site").where("with_line > least").groupBy("site").agg(F.collect_list("line").alias("boilerplate"))
+
+    repeated = saved(common(texts.select("site", F.explode("lines").alias("line"))), "site-repeated")
+    found = texts.join(repeated, "site").select("site", "lines", F.array_intersect("lines", "boilerplate").alias("found"))
+    copied = _characters("found") >= COPIED * _characters("lines")
+    origin = F.when(copied, F.array_min("found")).otherwise(F.xxhash64("lines")).alias("origin")
+    return common(found.select("site", origin, F.explode("found").alias("line")).distinct())
 
 
 def drop_site_lines(
@@ -62,8 +80,9 @@ def drop_site_lines(
         F.struct("*").alias("_row"), F.coalesce(F.col(site).cast("string"), F.lit("")).alias("_site")
     ).join(known.select(F.struct("*").alias("_known")), F.col("_site") == F.col("_known.site"), "left")
     lines = F.split(F.col("_row").getField(text), "\n")
-    kept = F.filter(lines, lambda line: ~F.array_contains("_known.boilerplate", _key(line)) | (F.trim(line) == ""))
-    rows = rows.select("_row", F.when(F.col("_known").isNotNull(), kept).alias("_kept"))
+    rows = rows.select("_row", "_known", F.array_intersect(F.transform(lines, _key), "_known.boilerplate").alias("_found"))
+    kept = F.filter(lines, lambda line: ~F.array_contains("_found", _key(line)) | (F.trim(line) == ""))
+    rows = rows.select("_row", F.when(F.size("_found") > 0, kept).alias("_kept"))
     value = F.col("_row").getField(text)
     columns = [
         (F.coalesce(F.array_join("_kept", "\n"), value) if c == text else F.col("_row").getField(c)).alias(c)

@@ -30,6 +30,16 @@ def test_site_lines(spark, documents, no_documents):
     assert drop_site_lines(no_documents).count() == 0
 
 
+def test_copies_keep_their_article_lines(spark):
+    article = [f"Sentence {k} of an article that many pages carry." for k in range(12)]
+    rows = [("\n".join([f"Page {i} tells of {i * k} other things." for k in range(1, 9)] + ["All rights reserved"])) for i in range(200)]
+    exact = ["\n".join([*article, "All rights reserved"])] * 50
+    edited = ["\n".join([*(f"{line} Edit {i}." if k == i % 12 else line for k, line in enumerate(article)), "All rights reserved"]) for i in range(50)]
+    pages = spark.createDataFrame([("x", text) for text in rows + exact + edited], "source string, text string")
+    got = sorted(r.text for r in drop_site_lines(pages).collect())
+    assert got == sorted(text.removesuffix("\nAll rights reserved") for text in rows + exact + edited)
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_equal_plain_stupid_backoff(spark, documents, no_documents, order):
     texts: dict = {}

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from sharewise.llm.tables import read, saved
 
-MAX_SHARE = 0.1
+MAX_SHARE = 0.005
 MIN_PAGES = 5
 #: Share of a page's characters in repeated lines from which it counts as an edited copy.
 COPIED = 0.8

@@ -30,6 +30,11 @@ def test_site_lines(spark, documents, no_documents):
     assert drop_site_lines(no_documents).count() == 0
 
 
+def test_lines_on_a_hundredth_of_the_pages_go(spark):
+    rows = [(f"s{i % 2}", f"Text {i}" + "\nRead more here" * (i % 100 < 2)) for i in range(2000)]
+    assert {r.text for r in drop_site_lines(spark.createDataFrame(rows, "source string, text string")).collect()} == {f"Text {i}" for i in range(2000)}
+
+
 def test_copies_keep_their_article_lines(spark):
     article = [f"Sentence {k} of an article that many pages carry." for k in range(12)]
     rows = [("\n".join([f"Page {i} tells of {i * k} other things." for k in range(1, 9)] + ["All rights reserved"])) for i in range(200)]

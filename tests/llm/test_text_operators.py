@@ -72,6 +72,12 @@ def test_scores_equal_plain_stupid_backoff(spark, documents, no_documents, order
     assert score_documents(no_documents, order=order).count() == 0
 
 
+def test_scores_heed_two_words_of_context(spark):
+    rows = list(enumerate(["p m q", "p m q", "r m s", "r m s", "p m q", "p m s"]))
+    got = {r.doc_id: r.score for r in score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[4] > got[5]  # each pair of words is as frequent in one as in the other
+
+
 def test_unknown_words_score_lowest(spark):
     # Gibberish made up for the test, in a corpus of over a million words.
     plain = [(i, " ".join(f"word{(i + k * k) % 700}" for k in range(600))) for i in range(2000)]

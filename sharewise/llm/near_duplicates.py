@@ -37,6 +37,8 @@ TREES = 16
 NEIGHBOURS = 4
 #: Equal signature values, out of ``VALUES``, below which a pair is no candidate: five standard deviations under 75 %.
 LEAST_EQUAL = 31
+#: Rows of all trees that are sorted in one task, on average.
+ROWS = 100_000
 #: Nodes that are compared in one task at a time, on average.
 GROUP = 48
 
@@ -64,8 +66,30 @@ def sketch(documents: DataFrame) -> DataFrame:
     )
 
 
+def _edge(trees: np.ndarray, paths: np.ndarray, nodes: pa.Array) -> pa.RecordBatch:
+    """Rows at the edge of a partition, each packed into ``a`` so that it sorts like the row; ``equal`` is -1."""
+    packed = [tree.tobytes() + path.tobytes() + node for tree, path, node in zip(trees.astype(">i4"), paths, nodes.to_pylist())]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(packed, pa.binary()), pa.array(packed, pa.binary()), pa.array([-1] * len(packed), pa.int32())], names=["a", "b", "equal"]
+    )
+
+
+def _edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows, end = batch.column(0).to_pylist(), 4 + 2 * VALUES
+        yield pa.RecordBatch.from_arrays(
+            [
+                pa.array([int.from_bytes(x[:4], "big") for x in rows], pa.int32()),
+                pa.array([x[4:end] for x in rows], pa.binary()),
+                pa.array([x[end:] for x in rows], pa.binary()),
+            ],
+            names=["tree", "path", "node"],
+        )
+
+
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in sorted rows of (tree, path, node)."""
+    """Pairs of neighbours in sorted rows of (tree, path, node); and the first and last ``NEIGHBOURS`` rows, for the pairs across partitions."""
+    seen = 0
     kind = np.dtype((">u2", VALUES))
     trees, paths, nodes = np.zeros(0, np.int32), np.zeros((0, VALUES), ">u2"), pa.array([], pa.binary())
     for batch in batches:
@@ -75,6 +99,10 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = np.concatenate([trees, batch.column(0).to_numpy(zero_copy_only=False)])
         paths = np.concatenate([paths, np.frombuffer(b"".join(batch.column(1).to_pylist()), kind).reshape(-1, VALUES)])
         nodes = pa.concat_arrays([nodes, batch.column(2).cast(pa.binary())])
+        if seen < NEIGHBOURS:
+            fresh = slice(old, old + NEIGHBOURS - seen)
+            yield _edge(trees[fresh], paths[fresh], nodes[fresh])
+        seen += batch.num_rows
         left, right, equal = [], [], []
         for step in range(1, NEIGHBOURS + 1):
             at = np.arange(max(0, old - step), len(trees) - step)
@@ -88,10 +116,14 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["a", "b", "equal"],
         )
         trees, paths, nodes = trees[-NEIGHBOURS:], paths[-NEIGHBOURS:], nodes[-NEIGHBOURS:]
+    yield _edge(trees, paths, nodes)
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """``a, b, equal``: neighbours in any tree, with their number of equal signature values."""
+    """``a, b, equal``: neighbours in any tree, with their number of equal signature values.
+
+    Pairs may come twice if they stand across the edge of a partition.
+    """
     step = 2 * VALUES // TREES
     starts = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     rows = nodes.select("node", "signature", starts).select(
@@ -102,10 +134,14 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
         ).alias("path"),
         "node",
     )
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = 1 + nodes.count() * TREES // ROWS
     ordered = rows.repartitionByRange(parts, "tree", "path").sortWithinPartitions("tree", "path", "node")
     pairs = ordered.mapInArrow(_neighbours, "a binary, b binary, equal int")
-    return pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("equal").alias("equal"))
+    found = saved(pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.max("equal").alias("equal")), "near-pairs")
+    edges = found.where("equal < 0").select("a").repartition(1).sortWithinPartitions("a")
+    across = edges.mapInArrow(lambda batches: _neighbours(_edge_rows(batches)), "a binary, b binary, equal int").where("equal >= 0")
+    across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "equal").distinct()
+    return found.where("equal >= 0").unionAll(saved(across, "near-pairs"))
 
 
 def _shingles_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -166,7 +202,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node, component`` for all nodes that are linked with another."""
-    pairs = saved(candidate_pairs(nodes), "near-pairs")
+    pairs = candidate_pairs(nodes)
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     sets = saved(_shingles_of(documents, nodes.join(ends, "node").select("node", "doc_id", "text_key")), "near-sets").dropDuplicates(["node"])
     links = saved(_links_in_groups(sets, pairs), "near-links")

@@ -2,6 +2,9 @@
 
 import random
 
+import pytest
+
+from sharewise.llm import near_duplicates
 from sharewise.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.conftest import TEXTS
 
@@ -39,3 +42,16 @@ def test_one_of_a_group_stays_with_its_columns(documents, no_documents):
     assert kept.columns == documents.columns
     assert sorted((r.doc_id for r in kept.collect()), key=repr) == sorted((i for i, *_ in TEXTS if i not in (2, 8, 10)), key=repr)
     assert near_duplicate_groups(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("rows", [near_duplicates.ROWS, 3])
+def test_near_copies_meet_however_few_rows_a_partition_has(spark, monkeypatch, rows):
+    monkeypatch.setattr(near_duplicates, "ROWS", rows)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        texts = [(2 * i + k, " ".join(f"w{i}x{j}" for j in range(100 + 10 * k))) for i in range(3) for k in range(2)]
+        got = near_duplicate_groups(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in texts}

@@ -15,7 +15,8 @@ relative truncation errors exactly (see ``sharewise.operators.apportion``).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+import re
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -104,31 +105,38 @@ def _apportion_sql(group: Sequence[str], bounded: bool) -> str:
     )
 
 
-def _totals_sql(rules_sql: Mapping[str, str], names: Sequence[str], long: Callable[[int, list[str]], str], group: str) -> str:
-    """Totals of every feature, one branch per rule text.
+# One aggregate call without nested calls, which can take a FILTER clause.
+_SINGLE_CALL = re.compile(r"\s*\w+\s*\([^()]*\)\s*")
 
-    ``long(r, members)`` gives the rows of the features of rule ``r``.  Each
-    branch groups its own features only, so a distinct count in one rule text
-    does not spread the other features' rows by id.
+
+def _totals_sql(rules_sql: Mapping[str, str], names: Sequence[str], long: str, group: str, args: dict) -> str:
+    """Totals of every feature in one pass over the rows ``long``, each under its own rule text.
+
+    A filter keeps each rule to its own features, so a distinct count does not
+    spread the other features' rows by id.  Rule texts of several calls are
+    evaluated for every feature and used for their own.
     """
     by_rule: dict[str, list[str]] = {}
     for name in names:
-        by_rule.setdefault(rules_sql[name], []).append(name)
-    return " UNION ALL ".join(
-        f"SELECT {group}, CAST({text} AS BIGINT) AS Total FROM ({long(r, members)}) GROUP BY {group}"
-        for r, (text, members) in enumerate(by_rule.items())
-    )
+        args[f"name{len(args)}"] = name
+        by_rule.setdefault(rules_sql[name], []).append(f":name{len(args) - 1}")
+    cases = ""
+    for text, members in by_rule.items():
+        own = f"Feature_Name IN ({', '.join(members)})"
+        total = f"{text} FILTER (WHERE {own})" if _SINGLE_CALL.fullmatch(text) else text
+        cases += f" WHEN {own} THEN CAST({total} AS BIGINT)"
+    return f"SELECT {group}, CASE{cases} END AS Total FROM ({long}) GROUP BY {group}"
 
 
-def _long_sql(rule: int, features: Sequence[str], args: dict) -> str:
+def _long_sql(features: Sequence[str], args: dict) -> str:
     """Unpivot the view's feature columns with ``stack``; null values keep their row."""
     pairs = []
     for i, feature in enumerate(features):
-        args[f"feature{rule}_{i}"] = feature
-        pairs.append(f":feature{rule}_{i}, CAST(IDENTIFIER(:feature{rule}_{i}) AS STRING)")
-    args[f"features{rule}"] = len(features)
+        args[f"feature{i}"] = feature
+        pairs.append(f":feature{i}, CAST(IDENTIFIER(:feature{i}) AS STRING)")
+    args["features"] = len(features)
     return (
-        f"SELECT *, stack(:features{rule}, " + ", ".join(pairs) + ") AS (Feature_Name, Feature_Value)"
+        "SELECT *, stack(:features, " + ", ".join(pairs) + ") AS (Feature_Name, Feature_Value)"
         " FROM IDENTIFIER(:view)"
     )
 
@@ -142,9 +150,7 @@ def _check(features: Sequence[str], rules_sql: Mapping[str, str]) -> None:
 
 
 def _feature_totals(features: Sequence[str], rules_sql: Mapping[str, str], args: dict) -> str:
-    return _totals_sql(
-        rules_sql, features, lambda r, members: _long_sql(r, members, args), "Feature_Name, Feature_Value"
-    )
+    return _totals_sql(rules_sql, features, _long_sql(features, args), "Feature_Name, Feature_Value", args)
 
 
 def feature_totals_sql(
@@ -184,11 +190,9 @@ def file_report_sql(
     args: dict = {"view": view, "units": units}
     names = [name for name in feature_names(MAX_FEATURES) if name in rules_sql]
 
-    def of_rule(r: int, members: Sequence[str]) -> str:
-        args.update({f"feature{r}_{i}": name for i, name in enumerate(members)})
-        return f"SELECT * FROM long WHERE Feature_Name IN ({', '.join(f':feature{r}_{i}' for i in range(len(members)))})"
-
-    totals = _totals_sql(rules_sql, names, of_rule, "source_file, Feature_Name, Feature_Value")
+    totals = _totals_sql(
+        rules_sql, names, "SELECT * FROM long", "source_file, Feature_Name, Feature_Value", args
+    )
     text = f"""
 WITH long AS (
   SELECT source_file, Id, N, concat('Feature_', char(65 + pos)) AS Feature_Name, value AS Feature_Value

@@ -6,7 +6,7 @@ file's latest note counts, as only its latest delivery does.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharewise.jobs.tables import DELIVERY_NOTES, INPUT_LINES, delivered_rules, read_table
@@ -105,3 +105,35 @@ def sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.sum("_problem_lines"), F.lit(0)).alias("Problem_Lines"),
     )
     return per_sender.withColumn("Problem_Share", F.try_divide("Problem_Lines", "Lines"))
+
+
+def deliveries_with_notes(lines: DataFrame, notes: DataFrame) -> DataFrame:
+    """Every delivery with the note in force when it landed: the file's latest one until then.
+
+    Notes and deliveries of a file are put in order of time together (a note
+    before a delivery of the same instant), and each delivery takes the last note
+    seen, so no delivery is compared with every note.
+    """
+    landed = lines.groupBy(FILE, F.col("landed_at").alias("at")).agg(F.count(F.lit(1)).alias("Landed_Lines"))
+    note = F.struct(F.col("sent_at").alias("Sent_At"), SENDER, F.col("lines").cast("bigint").alias("Announced_Lines"))
+    sent = notes.groupBy(FILE, F.col("sent_at").alias("at")).agg(F.max(note).alias("note"))
+    events = landed.withColumn("note", F.lit(None).cast(sent.schema["note"].dataType)).unionByName(sent, allowMissingColumns=True)
+    until_now = Window.partitionBy(FILE).orderBy("at", F.col("note").isNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = events.withColumn("_in_force", F.last("note", ignorenulls=True).over(until_now)).where("note is null")
+    before = F.lag("_in_force").over(Window.partitionBy(FILE).orderBy("at"))
+    sent_at = F.col("_in_force.Sent_At")
+    return rows.withColumn("_before", before).select(
+        FILE,
+        F.col("at").alias("Landed_At"),
+        f"_in_force.{SENDER}",
+        sent_at.alias("Sent_At"),
+        "_in_force.Announced_Lines",
+        "Landed_Lines",
+        ((F.unix_micros("at") - F.unix_micros(sent_at)) / 1_000_000).alias("Delay_Seconds"),
+        F.when(sent_at.isNotNull(), F.coalesce(F.col("_before.Sent_At") == sent_at, F.lit(False))).alias("Reused_Note"),
+    )
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who sent each delivery, how long it took and whether it is complete."""
+    return deliveries_with_notes(read_table(spark, data_dir, INPUT_LINES), read_table(spark, data_dir, DELIVERY_NOTES))

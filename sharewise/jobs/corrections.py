@@ -2,7 +2,7 @@
 
 Values are compared in normalized form (Unicode form, blanks and case folded).
 Forms one character apart are found through an index of forms with one character
-deleted, not by comparing all values.  Only frequent values are indexed as possible
+deleted (of halves, for long forms), not by comparing all values.  Only frequent values are indexed as possible
 corrections, and only values with the same digits can match, so nearly unique
 codes drop out before anything is generated.
 """
@@ -19,9 +19,11 @@ from sharewise.operators.totals import NAME, VALUE, long_form
 
 #: How many times more rows a value needs to correct one that is spelt otherwise.
 TIMES = 10
+#: From this length on, forms are compared by halves instead of by every deleted character.
+LONG = 24
 
 
-def _keys(form: Column, correction: bool) -> Column:
+def _deletion_keys(form: Column, correction: bool) -> Column:
     """Hashes that two forms share when they are one character apart, whichever of them is longer."""
     whole, shorter = ("whole", "shorter") if correction else ("shorter", "whole")
 
@@ -30,7 +32,29 @@ def _keys(form: Column, correction: bool) -> Column:
         return F.array(F.xxhash64(F.lit(shorter), rest), F.xxhash64(at, rest))
 
     places = F.sequence(F.lit(0), F.length(form) - 1)
-    return F.array_distinct(F.concat(F.array(F.xxhash64(F.lit(whole), form)), F.flatten(F.transform(places, without))))
+    return F.concat(F.array(F.xxhash64(F.lit(whole), form)), F.flatten(F.transform(places, without)))
+
+
+def _half_keys(form: Column, correction: bool) -> Column:
+    """The same for long forms: one edit leaves the first or the last half of the shorter form as it is."""
+
+    def halves(longer: int) -> Column:
+        # ``longer``: by how much the correction is longer than the form that it corrects.
+        shorter = F.length(form) - (max(longer, 0) if correction else max(-longer, 0))
+        half = F.floor(shorter / 2).cast("int")
+        return F.array(
+            F.xxhash64(F.lit(longer), shorter, F.lit("first"), F.substring(form, F.lit(1), half)),
+            F.xxhash64(F.lit(longer), shorter, F.lit("last"), F.substring(form, F.length(form) - half + 1, half)),
+        )
+
+    return F.concat(*map(halves, (-1, 0, 1)))
+
+
+def _keys(form: Column, correction: bool) -> Column:
+    """Forms of about ``LONG`` characters have both kinds of keys, so that they meet shorter and longer ones."""
+    none = F.array().cast("array<bigint>")
+    short = F.when(F.length(form) <= LONG + 1, _deletion_keys(form, correction)).otherwise(none)
+    return F.array_distinct(F.concat(short, F.when(F.length(form) >= LONG, _half_keys(form, correction)).otherwise(none)))
 
 
 def suggested_values(counts: DataFrame, times: int = TIMES) -> DataFrame:

@@ -29,7 +29,7 @@ def one_apart(a, b):
 def test_corrections_equal_comparing_all_values(spark):
     pick = random.Random(6)
     values = {"FA-1", "FA-2", "fa-1 ", " ", "", "store", "Store", "stor", "storee", "stxre", "sture", "é", "é", "x", "ab", "abc"}
-    for value in ("bulk-12", "online", "drive ß"):
+    for value in ("bulk-12", "online", "drive ß", "a text of 24 characters.", "one of more characters than that, " * 3):
         for _ in range(25):
             at = pick.randrange(len(value))
             values.add(value[:at] + pick.choice(["", "q", "Q ", "7"]) + value[at + pick.randrange(2) :])

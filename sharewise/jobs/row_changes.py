@@ -7,11 +7,14 @@ and arrive in any order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sharewise.jobs.delivered import utc_month
 from sharewise.jobs.tables import FEATURE_CHANGES, read_rules, read_table
+from sharewise.operators.rules import SUM
 from sharewise.operators.totals import NAME, VALUE
 from sharewise.plans.distribution import feature_distribution
 
@@ -58,3 +61,48 @@ def month_end_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     last_month = changes.select(F.max(utc_month(F.col("changed_at")))).scalar()
     change = F.col("Percentage") - F.col("Previous_Percentage")
     return both.where(F.col(MONTH) <= last_month).select(MONTH, NAME, VALUE, *figures, change.alias("Change"))
+
+
+MOVEMENTS = ["Opening", "Added", "Removed", "Moved_In", "Moved_Out", "Corrected", "Closing"]
+
+
+def movements(rows: DataFrame, last_month: Column, rules: Mapping[str, str]) -> DataFrame:
+    """How each value's amount went from one month's end to the next: ``Month, Feature_Name, Feature_Value`` and ``MOVEMENTS``.
+
+    ``rows`` are those of ``month_end_rows``.  An amount is the measure where the
+    feature's rule is ``sum``, else a row counts 1.  Opening + Added - Removed +
+    Moved_In - Moved_Out + Corrected = Closing for every row.
+    """
+    # Each row closes its own month and opens the next one.
+    held = F.struct(*rules, "N")
+    nothing = F.lit(None).cast(rows.select(held.alias("row")).schema["row"].dataType)
+    roles = [(F.col(MONTH), nothing, held), (F.add_months(MONTH, 1), held, nothing)]
+    roles = F.array(*[F.struct(month.alias(MONTH), was.alias("was"), now.alias("now")) for month, was, now in roles])
+    ends = rows.select("Id", F.inline(roles)).where(F.col(MONTH) <= last_month)
+    ends = ends.groupBy(MONTH, "Id").agg(F.max("was").alias("was"), F.max("now").alias("now"))
+
+    def entry(name: str, value: Column, **amounts: Column) -> Column:
+        columns = [F.coalesce(amounts.get(m, F.lit(0)), F.lit(0)).cast("bigint").alias(m) for m in MOVEMENTS]
+        return F.struct(F.lit(name).alias(NAME), value.alias(VALUE), *columns)
+
+    was, now = F.col("was"), F.col("now")
+    new, gone = was.isNull(), now.isNull()
+    entries = []
+    for name, rule in rules.items():
+        before, after = (F.when(end.isNotNull(), F.coalesce(end["N"], F.lit(0)) if rule == SUM else F.lit(1)) for end in (was, now))
+        before, after = before.cast("bigint"), after.cast("bigint")
+        moved = ~new & ~gone & ~was[name].eqNullSafe(now[name])
+        out = entry(name, was[name], Opening=before, Removed=F.when(gone, before), Moved_Out=F.when(moved, before))
+        into = entry(name, now[name], Closing=after, Added=F.when(new, after), Moved_In=F.when(moved, before), Corrected=after - before)
+        entries += [F.when(~new, out), F.when(~gone, into)]
+    entries = F.filter(F.array(*entries), lambda e: e.isNotNull())
+    return ends.select(MONTH, F.inline(entries)).groupBy(MONTH, NAME, VALUE).agg(*[F.sum(m).alias(m) for m in MOVEMENTS])
+
+
+def month_end_movements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was added, removed, moved between values and corrected in each month of a folder's changes."""
+    changes = read_table(spark, data_dir, FEATURE_CHANGES)
+    rows = month_end_rows(changes)
+    features = [c for c in rows.columns if c not in (MONTH, "Id", "N")]
+    last_month = changes.select(F.max(utc_month(F.col("changed_at")))).scalar()
+    return movements(rows, last_month, read_rules(spark, data_dir, features))

@@ -323,6 +323,11 @@ def check_report(out: DataFrame, df: DataFrame, features: list[str]) -> DataFram
     They run before this returns, and a broken one raises ``ValueError`` with
     the features' names; a feature that the report lacks breaks them too.
     """
+    return check_shares(out, long_form(df, features, carry=[]))
+
+
+def check_shares(out: DataFrame, values: DataFrame) -> DataFrame:
+    """The same checks for a report over ``values``, rows of ``Feature_Name, Feature_Value``."""
     sums = out.groupBy(NAME).agg(F.sum(exact(F.col("Total"))).alias("_s"))
     rows = attach(out, sums, [NAME], bounded=True)
     s = F.col("_s")
@@ -348,7 +353,7 @@ def check_report(out: DataFrame, df: DataFrame, features: list[str]) -> DataFram
         F.bool_and(F.coalesce(good_unit, F.lit(False))).alias("Floor_Or_Ceil"),
         F.max("_s").alias("_s"),
     )
-    distinct_in = long_form(df, features, carry=[]).select(NAME, VALUE).distinct()
+    distinct_in = values.select(NAME, VALUE).distinct()
     distinct_in = distinct_in.groupBy(NAME).agg(F.count(F.lit(1)).alias("_input_values"))
     by_units = rows.filter(F.col("_units").isNotNull()).groupBy(NAME, "_units").agg(
         F.min("Total").alias("_min_t"), F.max("Total").alias("_max_t")
@@ -381,7 +386,7 @@ def check_report(out: DataFrame, df: DataFrame, features: list[str]) -> DataFram
     broken = sorted(row[NAME] for row in rows if not row["_ok"])
     if broken:
         raise ValueError(f"report checks failed for {', '.join(broken)}")
-    return df.sparkSession.createDataFrame([tuple(row)[:-1] for row in rows], checked.drop("_ok").schema)
+    return out.sparkSession.createDataFrame([tuple(row)[:-1] for row in rows], checked.drop("_ok").schema)
 
 
 def conditional_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,6 +129,42 @@ def test_month_end_comparison(spark, folder):
     assert len(shares) == 20 and all(abs(s - 1) < 1e-9 for s in shares.values())
 
 
+def test_month_end_movements(spark, folder):
+    log = sorted(set(changes()), key=lambda r: r[1])
+    expected, before = defaultdict(Counter), {}
+    for month in range(9, 13):
+        current = {}
+        for key, at, op, *values in log:
+            if at.month <= month:
+                current[key] = None if op == "delete" else values
+        current = {key: v for key, v in current.items() if v}
+        for at, rule in enumerate(["sum", "count", "sum", "sum", "count_distinct"]):
+            amount = lambda v: v[5] if rule == "sum" else 1
+            of = lambda v: expected[dt.date(2026, month, 1), f"Feature_{'ABCDE'[at]}", v[at]]
+            for key in before.keys() | current.keys():
+                was, now = before.get(key), current.get(key)
+                if was:
+                    of(was)["Opening"] += amount(was)
+                if now:
+                    of(now)["Closing"] += amount(now)
+                if was and now:
+                    of(now)["Corrected"] += amount(now) - amount(was)
+                    if was[at] != now[at]:
+                        of(was)["Moved_Out"] += amount(was)
+                        of(now)["Moved_In"] += amount(was)
+                elif was:
+                    of(was)["Removed"] += amount(was)
+                else:
+                    of(now)["Added"] += amount(now)
+        before = current
+    found = row_changes.month_end_movements(spark, folder).collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in found} == {
+        key: tuple(sums[m] for m in row_changes.MOVEMENTS) for key, sums in expected.items()
+    }
+    assert len(found) == len(expected)
+    assert all(r.Opening + r.Added - r.Removed + r.Moved_In - r.Moved_Out + r.Corrected == r.Closing for r in found)
+
+
 def test_dependencies(spark):
     pick = random.Random(3)
     long = "v" * 80

@@ -5,7 +5,8 @@ adverts, forms, comments, scripts and styles go, and where a page marks its
 article, only that stays.  What a site repeats inside its articles without any
 markup is found with suffix arrays: the words of a site's pages are joined, and
 runs of ``RUN`` words or more that stand on ``SHARE`` of its pages are removed.
-Passages on fewer pages, such as syndicated articles, stay.
+Passages on fewer pages stay, and so does an article that many pages carry: pages
+of which such runs are the larger part count as one.
 
 Sites are dealt into cells of about ``CELL`` pages by hashed page id, so that a
 large site spreads over many tasks; what is on nearly a third of all its pages
@@ -38,9 +39,13 @@ INLINE = frozenset(
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset(
-    "aside button canvas dialog footer form head iframe menu nav noscript object script select style svg template "
+    "aside button canvas dialog footer head iframe menu nav noscript object script select style svg template "
     "textarea".split()
 )
+#: A form that holds one of these is wrapped around the page; any other form is dropped.
+PAGE_PARTS = frozenset("article footer h1 header main nav".split())
+#: Class or id of a site's header; the headers of articles have other names.
+HEADER_NAMES = re.compile(r"(?:^|\s)(?:(?:global|main|site|top)[_-]?)?header(?:$|\s)", re.IGNORECASE)
 #: Names in class, id or role that mark what is not the article.
 DROPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
@@ -55,16 +60,21 @@ class _Blocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[bool, str]] = []
-        self.open: list[tuple[str, bool, bool]] = [("", False, False)]  # tag, dropped, in an article
+        self.found: list[tuple[bool, int, str]] = []
+        self.open: list[tuple[str, bool, bool, int]] = [("", False, False, 0)]  # tag, dropped, in an article, number of the form
+        self.forms = 0
+        self.wrappers = {0}
         self.parts: list[str] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append((self.open[-1][2], text))
+            self.found.append((*self.open[-1][2:], text))
         self.parts.clear()
 
+    def blocks(self) -> list[tuple[bool, str]]:
+        return [(article, text) for article, form, text in self.found if form in self.wrappers]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -72,10 +82,17 @@ class _Blocks(HTMLParser):
             self.parts.append(" ")
         if tag in EMPTY:
             return
-        _, dropped, article = self.open[-1]
+        _, dropped, article, form = self.open[-1]
         names = " ".join(value for name, value in attrs if value and name in ("class", "id", "role"))
-        here = tag in DROPPED or (tag == "header" and not article) or (tag != "body" and bool(DROPPED_NAMES.search(names)))
-        self.open.append((tag, dropped or here, article or tag in ("article", "main")))
+        here = tag in DROPPED or (tag != "body" and bool(DROPPED_NAMES.search(names)))
+        if not article:
+            here = here or tag == "header" or (tag not in ("body", "article", "main") and bool(HEADER_NAMES.search(names)))
+        if tag == "form":
+            self.forms += 1
+            form = self.forms
+        elif tag in PAGE_PARTS:
+            self.wrappers.add(form)
+        self.open.append((tag, dropped or here, article or tag in ("article", "main"), form))
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -96,12 +113,12 @@ def page_blocks(html: str | None) -> list[str]:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    article = [text for inside, text in parser.blocks if inside]
-    return article or [text for _, text in parser.blocks]
+    blocks = parser.blocks()
+    return [text for inside, text in blocks if inside] or [text for _, text in blocks]
 
 
-def _repeated(ids: np.ndarray, pages: np.ndarray, least: int) -> np.ndarray:
-    """Which words stand in runs of ``RUN`` words that ``least`` distinct pages have.
+def _repeated(ids: np.ndarray, pages: np.ndarray, articles: np.ndarray, least: int) -> np.ndarray:
+    """Which words stand in runs of ``RUN`` words that ``least`` distinct articles have.
 
     Suffixes are ranked by their first 1, 2, 4... words; those that too few
     positions share drop out early.
@@ -121,10 +138,10 @@ def _repeated(ids: np.ndarray, pages: np.ndarray, least: int) -> np.ndarray:
         starts = starts[whole]
         _, ranks = np.unique(ranks[whole] * (len(ids) + 1) + after[whole], return_inverse=True)
         width += step
-    order = np.lexsort((pages[starts], ranks))  # the suffix array of what is left
-    rank, page = ranks[order], pages[starts][order]
+    order = np.lexsort((articles[starts], ranks))  # the suffix array of what is left
+    rank, article = ranks[order], articles[starts][order]
     fresh = np.ones(len(order), bool)
-    fresh[1:] = (rank[1:] != rank[:-1]) | (page[1:] != page[:-1])
+    fresh[1:] = (rank[1:] != rank[:-1]) | (article[1:] != article[:-1])
     common = starts[np.bincount(rank[fresh], minlength=1)[ranks] >= least]
     covered = np.zeros(len(ids) + RUN + 1, np.int64)
     np.add.at(covered, common, 1)
@@ -143,7 +160,10 @@ def drop_repeated_runs(texts: list[str], share: float = SHARE, least_pages: int
     pages = np.repeat(np.arange(len(texts)), [len(page) for page in words])
     if not len(ids):
         return texts
-    gone = _repeated(ids, pages, least)
+    gone = _repeated(ids, pages, pages, least)
+    if gone.any():
+        copied = 2 * np.bincount(pages, gone, len(texts)) > np.bincount(pages, minlength=len(texts))
+        gone = _repeated(ids, pages, np.where(copied[pages], -1, pages), least)
     out = list(texts)
     for page in np.unique(pages[gone]):
         at = int(np.searchsorted(pages, page))

@@ -22,6 +22,16 @@ def test_blocks():
     assert page_blocks(None) == page_blocks("") == []
 
 
+def test_named_headers_go_and_a_form_around_the_page_stays():
+    assert page_blocks("<div class='header'>Site</div><div class='entry-header'>Title</div><p>Text</p>") == ["Title", "Text"]
+    assert page_blocks("<body class=header><article class=header><div class=header>Title</div>Text</article>") == ["Title", "Text"]
+    wrapped = "<form id=page><nav>Menu</nav><h2>Title</h2><p>Text</p></form><form><label>Your name</label></form>"
+    assert page_blocks(wrapped) == ["Title", "Text"]
+    assert page_blocks("<form><article>Text<form><p>Reply</p></form></article></form>") == ["Text"]
+    assert page_blocks("<p>Text</p><form><p>Name</p></form>") == ["Text"]
+    assert page_blocks("<form><p>Name</p></form>") == []
+
+
 def test_runs_that_a_site_repeats_go_and_others_stay():
     random.seed(2)
     notice = " ".join(f"n{i}" for i in range(20))
@@ -31,6 +41,14 @@ def test_runs_that_a_site_repeats_go_and_others_stay():
     assert drop_repeated_runs(texts) == [t.replace(f"\n{notice}", "") for t in texts]
 
 
+def test_an_article_on_many_pages_stays_without_the_notice():
+    random.seed(3)
+    notice, article = (" ".join(f"{letter}{i}" for i in range(n)) for letter, n in (("n", 20), ("s", 90)))
+    own = [" ".join(random.choices("abcdefgh", k=60)) for _ in range(20)]
+    texts = [f"{text}\n{notice}" for text in own + [article] * 6 + [f"{article} edited {i}" for i in range(6)]] + [f"{own[0]} quotes {article}"]
+    assert drop_repeated_runs(texts) == [text.replace(f"\n{notice}", "") for text in texts]
+
+
 def test_main_text_of_odd_pages(spark):
     rows = [(1, "http://a.example/x", PAGE), (2, None, None), (2, None, None), (None, "no url", "plain <i>text</i>"), (3, "http://a.example", "")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")

@@ -45,6 +45,16 @@ def test_copies_keep_their_article_lines(spark):
     assert got == sorted(text.removesuffix("\nAll rights reserved") for text in rows + exact + edited)
 
 
+@pytest.mark.parametrize("words", [1, 60])
+def test_a_menu_goes_however_short_the_pages_are(spark, words):
+    menu = [f"Menu entry {k} of the site" for k in range(8)]
+    own = [" ".join(f"w{i}" for _ in range(words)) for i in range(100)]
+    article = [f"Sentence {k} of an article that some pages carry." for k in range(12)]
+    copies = ["\n".join(f"{line} Edit {i}." if k == i % 12 else line for k, line in enumerate(article)) for i in range(30)]
+    pages = spark.createDataFrame([("x", "\n".join([*menu, text])) for text in own + copies], "source string, text string")
+    assert sorted(r.text for r in drop_site_lines(pages).collect()) == sorted(own + copies)
+
+
 @pytest.mark.parametrize("order", [2, 3])
 def test_scores_equal_plain_stupid_backoff(spark, documents, no_documents, order):
     texts: dict = {}

@@ -3,6 +3,11 @@
 Low-quality documents go, then the lines that sources repeat, near duplicates
 and documents that hold benchmark text; the rest is encoded as piece ids.  Every
 stage works on all that the one before it kept.
+
+Documents without a text, or with an empty one, go in the first stage, as do all that
+are too short.  Repeated rows with one id are one document and stay or go together.
+Other columns pass through unchanged, but a column ``piece_ids`` is replaced by the
+last stage.
 """
 
 from __future__ import annotations
@@ -26,7 +31,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the lines their sources repeat; ``n_chars`` follows the text."""
-    cleaned = drop_site_lines(docs).drop("dropped_lines")
+    cleaned = drop_site_lines(docs, counted=None)
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
         cleaned = cleaned.withColumn("n_chars", F.when(F.col("text").isNull(), F.col("n_chars")).otherwise(F.length("text").cast(kind)))

@@ -6,7 +6,7 @@ whole block of b words that starts at a multiple of b, so documents are cut
 into such blocks only, a fifth of their words' number, while the benchmark
 lists the blocks at every offset of its windows.  A hash join of the two leaves
 a few candidates per document, which are then compared word by word with the
-document's own text.
+document's own text.  Only texts with candidates are moved for that.
 
 Only built-in Spark expressions are used.  A null text has no words.  Items
 without words match nothing; an item without an id still marks words but counts
@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sharewise.llm.tables import ascii_lower, read, saved
+from sharewise.llm.tables import ascii_lower, read, saved, split_by_key
 
 WINDOW = 10
 #: Benchmark blocks are broadcast up to this many (about 100 MB); beyond, both sides are shuffled.
@@ -119,17 +119,20 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     """``documents`` with ``contamination``: words, words hit, the runs hit and the items found."""
     windows = saved(benchmark_windows(benchmark, window), "benchmark-windows")
     hits = saved(_candidates(documents, windows), "benchmark-hits")
-    none = F.array().cast(hits.schema["candidates"].dataType)
+    none_type = hits.schema["candidates"].dataType
+    none = F.array().cast(none_type)
 
     def confirmed(words):
         return F.filter(
-            F.coalesce("_hits.candidates", none),
+            F.coalesce("_candidates", none),
             lambda c: _phrase(words, c["start"], c["length"]) == c["phrase"],
         )
 
     found = _once(_words(F.col("_row.text")), lambda w: F.struct(F.size(w).alias("n_words"), confirmed(w).alias("runs")))
-    rows = documents.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_key"))
-    joined = rows.join(hits.select(F.struct("*").alias("_hits")), F.col("_key") == F.col("_hits.text_key"), "left")
+    rows = documents.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("text_key"))
+    near, others = split_by_key(rows, hits, "text_key")
+    joined = near.join(hits.withColumnRenamed("candidates", "_candidates"), "text_key", "left").select("_row", "_candidates")
+    joined = joined.unionAll(others.select("_row", F.lit(None).cast(none_type).alias("_candidates")))
     result = joined.select("_row", found.alias("_found")).select(
         "_row",
         F.struct(

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from sharewise.llm.components import components
 from sharewise.llm.shingles import VALUES, WordHashes, shingle_set, signature, similar
-from sharewise.llm.tables import read, saved
+from sharewise.llm.tables import read, saved, split_by_key
 
 SIMILARITY = 75
 TREES = 16
@@ -154,7 +154,8 @@ def _shingles_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], names=["node", "shingles"])
 
     texts = documents.select(F.xxhash64("text").alias("text_key"), F.col("doc_id").alias("_id"), "text")
-    chosen = texts.join(wanted, (texts["text_key"] == wanted["text_key"]) & texts["_id"].eqNullSafe(wanted["doc_id"]))
+    near, _ = split_by_key(texts, wanted, "text_key")
+    chosen = near.join(wanted, (near["text_key"] == wanted["text_key"]) & near["_id"].eqNullSafe(wanted["doc_id"]))
     return chosen.select("node", "text").mapInArrow(of_batches, "node binary, shingles binary")
 
 
@@ -249,9 +250,10 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """One document of each group, the one with the least id, with its own columns."""
     surplus = near_duplicate_groups(documents).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
     surplus = saved(surplus.distinct(), "near-surplus")
-    rows = documents.select(F.struct("*").alias("_row"))
-    same = F.col("_row.doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("_row.text") == F.col("_key"))
-    return rows.join(surplus, same, "left_anti").select("_row.*")
+    rows = documents.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("_key"))
+    near, others = split_by_key(rows, surplus, "_key")
+    same = near["_row.doc_id"].eqNullSafe(surplus["_id"]) & (near["_key"] == surplus["_key"])
+    return near.join(surplus, same, "left_anti").unionAll(others).select("_row.*")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,9 @@ when the intersection is at least ``SIMILARITY`` % of the union.
   sorted once per tree.  A node's candidates are the neighbours with which it
   shares the longest prefix; where many nodes are alike, the order goes by as
   many more values as it takes to tell them apart.
+* Where a node's last neighbour still shares ``DEPTH`` values, more partners may
+  stand behind it.  All nodes of such crowds are joined on their rarest shingles,
+  of which any two similar sets share one, so no link is lost in a crowd.
 * Candidates are confirmed on their full sets: first within small groups of
   neighbours, each set travelling once, then between groups that are still
   apart, the most similar pairs first.  Pairs already connected need no check.
@@ -35,6 +38,8 @@ SIMILARITY = 75
 TREES = 16
 #: Neighbours on either side of a node that become its candidates, per tree.
 NEIGHBOURS = 4
+#: First values shared with the last neighbour that make a crowd; 1 in 6,000 pairs at 75 % shares fewer in every tree.
+DEPTH = 3
 #: Equal signature values, out of ``VALUES``, below which a pair is no candidate: five standard deviations under 75 %.
 LEAST_EQUAL = 31
 #: Rows of all trees that are sorted in one task, on average.
@@ -88,7 +93,11 @@ def _edge_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of neighbours in sorted rows of (tree, path, node); and the first and last ``NEIGHBOURS`` rows, for the pairs across partitions."""
+    """Pairs of neighbours in sorted rows of (tree, path, node).
+
+    Nodes in crowds come as pairs with themselves, ``equal`` 0.  The first and
+    last ``NEIGHBOURS`` rows follow, for the pairs across partitions.
+    """
     seen = 0
     kind = np.dtype((">u2", VALUES))
     trees, paths, nodes = np.zeros(0, np.int32), np.zeros((0, VALUES), ">u2"), pa.array([], pa.binary())
@@ -111,6 +120,13 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left.append(at)
             right.append(at + step)
             equal.append(same[good])
+        far = np.arange(max(0, old - NEIGHBOURS), len(trees) - NEIGHBOURS)
+        end = far + NEIGHBOURS
+        far = far[(trees[far] == trees[end]) & (paths[far, :DEPTH] == paths[end, :DEPTH]).all(axis=1)]
+        crowd = np.union1d(far, far + NEIGHBOURS)
+        left.append(crowd)
+        right.append(crowd)
+        equal.append(np.zeros(len(crowd), np.int64))
         yield pa.RecordBatch.from_arrays(
             [nodes.take(pa.array(np.concatenate(left))), nodes.take(pa.array(np.concatenate(right))), pa.array(np.concatenate(equal).astype(np.int32))],
             names=["a", "b", "equal"],
@@ -119,8 +135,8 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _edge(trees, paths, nodes)
 
 
-def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """``a, b, equal``: neighbours in any tree, with their number of equal signature values.
+def candidate_pairs(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``a, b, equal``: neighbours in any tree, with their number of equal signature values; and each ``node`` in a crowd.
 
     Pairs may come twice if they stand across the edge of a partition.
     """
@@ -141,7 +157,8 @@ def candidate_pairs(nodes: DataFrame) -> DataFrame:
     edges = found.where("equal < 0").select("a").repartition(1).sortWithinPartitions("a")
     across = edges.mapInArrow(lambda batches: _neighbours(_edge_rows(batches)), "a binary, b binary, equal int").where("equal >= 0")
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "equal").distinct()
-    return found.where("equal >= 0").unionAll(saved(across, "near-pairs"))
+    found = found.where("equal >= 0").unionAll(saved(across, "near-pairs"))
+    return found.where("equal > 0"), found.where("equal = 0").select(F.col("a").alias("node")).distinct()
 
 
 def _shingles_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -201,13 +218,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(check, "a binary, b binary")
 
 
-def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node, component`` for all nodes that are linked with another."""
-    pairs = candidate_pairs(nodes)
-    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    sets = saved(_shingles_of(documents, nodes.join(ends, "node").select("node", "doc_id", "text_key")), "near-sets").dropDuplicates(["node"])
-    links = saved(_links_in_groups(sets, pairs), "near-links")
-    groups = saved(components(links), "near-components")
+def _rare_shingles(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Of each set its rarest shingles, as many as it takes to share one with any similar set.
+
+    ``place`` counts a set's shingles from the rarest on.  Where the set is the
+    smaller one of a pair, those marked ``short`` are enough.
+    """
+
+    def as_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = batch.column(1).to_pylist()
+            ends = np.cumsum([0, *(len(x) // 8 for x in found)], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], names=["node", "shingles"])
+
+    lists = sets.select("node", "shingles").mapInArrow(as_lists, "node binary, shingles array<bigint>")
+    lists = lists.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    every = lists.select("node", "component", F.size("shingles").cast("long").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = every.join(every.groupBy("shingle").agg(F.count(F.lit(1)).alias("often")).where("often > 1"), "shingle")
+    of_node = Window.partitionBy("node")
+    alone = F.col("size") - F.count(F.lit(1)).over(of_node)
+    placed = shared.withColumn("place", alone + F.row_number().over(of_node.orderBy("often", "shingle")) - 1)
+    return placed.where(f"100 * (size - place) >= {SIMILARITY} * size").select(
+        "shingle", "node", "component", "size", "place",
+        F.expr(f"{100 + SIMILARITY} * (size - place) >= {2 * SIMILARITY} * size").alias("short"),
+    )
+
+
+def pairs_in_crowds(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """``a, b, equal``: pairs of ``sets`` in different groups, all similar ones among them, with their number of rare shingles in common.
+
+    Nodes of a shingle's largest group are never paired with each other, so
+    thousands of near copies that are already connected cost little.
+    """
+    rare = saved(_rare_shingles(sets, groups), "near-shingles")
+    of_group = rare.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("nodes"))
+    largest = of_group.groupBy("shingle").agg(F.max_by("component", "nodes").alias("largest"), F.count(F.lit(1)).alias("groups"))
+    rare = rare.join(largest.where("groups > 1"), "shingle").withColumn("apart", F.col("component") != F.col("largest"))
+    rare = saved(rare.drop("largest", "groups"), "near-shingles")
+
+    def paired(x: DataFrame, y: DataFrame) -> DataFrame:
+        can_be_similar = F.expr(
+            f"""x.shingle = y.shingle AND x.component <> y.component AND x.size <= y.size AND 100 * x.size >= {SIMILARITY} * y.size
+            AND {100 + SIMILARITY} * least(x.size - x.place, y.size - y.place) >= {SIMILARITY} * (x.size + y.size)"""
+        )
+        both = x.where("short").alias("x").join(y.alias("y"), can_be_similar)
+        return both.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
+
+    pairs = paired(rare.where("apart"), rare).unionAll(paired(rare.where("NOT apart"), rare.where("apart")))
+    return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("int").alias("equal"))
+
+
+def _connected(pairs: DataFrame, sets: DataFrame, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``links`` and ``groups`` once no pair between two groups is left unchecked; the most similar pairs come first."""
     most = 4
     while True:
         for end in ("a", "b"):
@@ -217,7 +280,7 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         between = Window.partitionBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b")).orderBy(F.desc("equal"), "a", "b")
         pairs = saved(pairs.withColumn("place", F.row_number().over(between)), "near-pairs")
         if pairs.isEmpty():
-            return groups
+            return links, groups
         found = saved(_confirmed(pairs.where(F.col("place") <= most), sets), "near-links")
         if not found.isEmpty():
             links = links.unionAll(found)
@@ -226,6 +289,18 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
         most *= 8
 
 
+def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, component`` for all nodes that are linked with another."""
+    pairs, crowded = candidate_pairs(nodes)
+    ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded).distinct()
+    wanted = saved(nodes.join(ends, "node").select("node", "doc_id", "text_key"), "near-wanted")
+    sets = saved(_shingles_of(documents, wanted), "near-sets").dropDuplicates(["node"])
+    links = saved(_links_in_groups(sets, pairs), "near-links")
+    links, groups = _connected(pairs, sets, links, saved(components(links), "near-components"))
+    more = saved(pairs_in_crowds(sets.join(crowded, "node", "left_semi"), groups), "near-pairs")
+    return _connected(more, sets, links, groups)[1]
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """``doc_id, text_key, n_shingles, component_id, kept`` per document.
 

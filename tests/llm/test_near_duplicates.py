@@ -55,3 +55,20 @@ def test_near_copies_meet_however_few_rows_a_partition_has(spark, monkeypatch, r
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i, _ in texts}
+
+
+def test_no_link_is_lost_among_texts_that_share_a_long_passage(spark):
+    draw = random.Random(5)
+    passage = [f"common{i}" for i in range(160)]
+    rows = []
+    for i in range(2000):  # the passage is 78 % of each text; one text in 20 has a partner at just over 75 %
+        own = [f"own{i}x{j}" for j in range(44)]
+        rows.append((2 * i, " ".join(passage + own)))
+        if i % 20 == 0:
+            rows.append((2 * i + 1, " ".join(passage + own[:16] + [f"other{i}x{j}" for j in range(28)])))
+    texts = dict(rows)
+    a, b, c = (shingles(texts[i]) for i in (0, 1, 2))
+    assert 0.75 <= len(a & b) / len(a | b) < 0.76 and len(a & c) / len(a | c) < 0.7
+    draw.shuffle(rows)
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in texts}

@@ -269,9 +269,11 @@ def pairs_in_crowds(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("int").alias("equal"))
 
 
-def _connected(pairs: DataFrame, sets: DataFrame, links: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``links`` and ``groups`` once no pair between two groups is left unchecked; the most similar pairs come first."""
-    most = 4
+def _connected(pairs: DataFrame, sets: DataFrame, links: DataFrame, groups: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
+    """``links`` and ``groups`` once no pair between two groups is left unchecked.
+
+    The ``most`` similar pairs of every two groups come first, then eight times as many, and so on.
+    """
     while True:
         for end in ("a", "b"):
             of_end = groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
@@ -296,9 +298,9 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = saved(nodes.join(ends, "node").select("node", "doc_id", "text_key"), "near-wanted")
     sets = saved(_shingles_of(documents, wanted), "near-sets").dropDuplicates(["node"])
     links = saved(_links_in_groups(sets, pairs), "near-links")
-    links, groups = _connected(pairs, sets, links, saved(components(links), "near-components"))
+    links, groups = _connected(pairs, sets, links, saved(components(links), "near-components"), most=4)
     more = saved(pairs_in_crowds(sets.join(crowded, "node", "left_semi"), groups), "near-pairs")
-    return _connected(more, sets, links, groups)[1]
+    return _connected(more, sets, links, groups, most=256)[1]
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

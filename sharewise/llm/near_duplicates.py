@@ -269,8 +269,16 @@ def pairs_in_crowds(sets: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.groupBy("a", "b").agg(F.count(F.lit(1)).cast("int").alias("equal"))
 
 
-def _connected(pairs: DataFrame, sets: DataFrame, links: DataFrame, groups: DataFrame, most: int) -> tuple[DataFrame, DataFrame]:
-    """``links`` and ``groups`` once no pair between two groups is left unchecked.
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after ``links`` between their names; a name without a group is a node of its own."""
+    joined = saved(components(links), "near-merged")
+    larger = joined.select(F.col("node").alias("component"), F.col("component").alias("larger"))
+    old = groups.join(larger, "component", "left").select("node", F.coalesce("larger", "component").alias("component"))
+    return old.unionAll(joined.join(groups, "node", "left_anti"))
+
+
+def _connected(pairs: DataFrame, sets: DataFrame, groups: DataFrame, most: int) -> DataFrame:
+    """``groups`` once no pair between two groups is left unchecked.
 
     The ``most`` similar pairs of every two groups come first, then eight times as many, and so on.
     """
@@ -282,11 +290,11 @@ def _connected(pairs: DataFrame, sets: DataFrame, links: DataFrame, groups: Data
         between = Window.partitionBy(F.least("group_a", "group_b"), F.greatest("group_a", "group_b")).orderBy(F.desc("equal"), "a", "b")
         pairs = saved(pairs.withColumn("place", F.row_number().over(between)), "near-pairs")
         if pairs.isEmpty():
-            return links, groups
+            return groups
         found = saved(_confirmed(pairs.where(F.col("place") <= most), sets), "near-links")
         if not found.isEmpty():
-            links = links.unionAll(found)
-            groups = saved(components(links), "near-components")
+            between_groups = found.join(pairs, ["a", "b"]).select(F.col("group_a").alias("a"), F.col("group_b").alias("b"))
+            groups = saved(_merged(groups, between_groups), "near-components")
         pairs = pairs.where(F.col("place") > most).drop("place")
         most *= 8
 
@@ -298,9 +306,9 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     wanted = saved(nodes.join(ends, "node").select("node", "doc_id", "text_key"), "near-wanted")
     sets = saved(_shingles_of(documents, wanted), "near-sets").dropDuplicates(["node"])
     links = saved(_links_in_groups(sets, pairs), "near-links")
-    links, groups = _connected(pairs, sets, links, saved(components(links), "near-components"), most=4)
+    groups = _connected(pairs, sets, saved(components(links), "near-components"), most=4)
     more = saved(pairs_in_crowds(sets.join(crowded, "node", "left_semi"), groups), "near-pairs")
-    return _connected(more, sets, links, groups, most=256)[1]
+    return _connected(more, sets, groups, most=256)
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:

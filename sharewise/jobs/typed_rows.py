@@ -26,6 +26,7 @@ from sharewise.jobs.tables import (
 )
 from sharewise.operators.apportion import apportion, ranking_keys
 from sharewise.operators.checkpoints import checkpoint_dir, materialize
+from sharewise.operators.cross_tables import balanced_shares
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import COUNT, SHIPPED_RULES, SUM, check_rules, sql_rules
 from sharewise.operators.totals import NAME, VALUE, feature_totals, long_form, long_totals
@@ -396,11 +397,18 @@ def conditional_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return apportion(pairs, ["Feature_A"], ["Feature_B"])
 
 
+def _pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _rows(spark, data_dir).groupBy("Feature_A", "Feature_C").agg(F.sum("N").cast("bigint").alias("Total"))
+
+
 def pair_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint distribution of (Feature_A, Feature_C) by summed measure."""
-    df = _rows(spark, data_dir)
-    pairs = df.groupBy("Feature_A", "Feature_C").agg(F.sum("N").cast("bigint").alias("Total"))
-    return apportion(pairs, [], ["Feature_A", "Feature_C"])
+    return apportion(_pair_totals(spark, data_dir), [], ["Feature_A", "Feature_C"])
+
+
+def balanced_cross_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same pairs, rounded so that the table can be published with its row and column sums."""
+    return balanced_shares(_pair_totals(spark, data_dir), "Feature_A", "Feature_C")
 
 
 def top_values(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:

@@ -18,8 +18,11 @@ import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain, pairwise
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +32,8 @@ from sharewise.llm.word_ids import WordIds
 SPACE = "▁"
 #: Stands for a U+2581 of the text itself while the text is encoded; no text can hold it.
 REAL_SPACE_MARK = "\ud800"
+#: Bytes of texts that are cut into words at a time; a longer text is taken alone.
+SLICE = 1_000_000
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
@@ -98,10 +103,6 @@ class Pieces:
                 out.extend(self.bytes[b] for b in piece.replace(REAL_SPACE_MARK, SPACE).encode("utf-8", "surrogatepass"))
         return out
 
-    def decode(self, ids: list[int]) -> str:
-        """The text that ``ids`` were made from."""
-        return b"".join(map(self.texts.__getitem__, ids)).decode("utf-8", "surrogatepass")[1:]
-
 
 def load_pieces(path: str) -> Pieces:
     """The vocabulary of a SentencePiece model that has byte pieces."""
@@ -134,30 +135,44 @@ def encode_pieces(documents: DataFrame, pieces: Pieces, column: str = "piece_ids
     shared = documents.sparkSession.sparkContext.broadcast(pieces)
     by_word = not any(SPACE in piece.lstrip(SPACE) for piece in pieces.ids)
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("array<int>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = WordIds(lambda words: [list(shared.value.search(word)) for word in words])
         for texts in batches:
-            if by_word:
-                found = []
-                for at in range(0, len(texts), 200):  # so that the words of a few texts are in memory at a time
-                    ids, lengths = known.of_texts([_units(text) if text else [] for text in texts[at : at + 200]])
-                    ends = lengths.cumsum()
-                    found += [ids[e - n : e] for e, n in zip(ends.tolist(), lengths.tolist())]
-            else:
-                found = [list(shared.value.search("".join(_units(text)))) if text else [] for text in texts]
-            yield pd.Series([None if text is None else x for text, x in zip(texts, found)], dtype=object)
+            found, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
+            for some in _slices(texts):
+                units = [_units(text) if text else [] for text in some.to_pylist()]
+                if by_word:
+                    ids, counts = known.of_texts(units)
+                else:
+                    lists = [list(shared.value.search("".join(words))) for words in units]
+                    ids, counts = np.fromiter(chain.from_iterable(lists), np.int32), np.fromiter(map(len, lists), np.int64, len(lists))
+                found.append(ids)
+                lengths.append(counts)
+            ends = pa.array(np.cumsum(np.concatenate(lengths)), pa.int32())
+            yield pa.ListArray.from_arrays(ends, pa.array(np.concatenate(found)), mask=texts.is_null())
 
     return documents.withColumn(column, encode("text"))
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of about ``SLICE`` bytes, so that the words of a few texts are in memory at a time."""
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    edges = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // SLICE)) + 1
+    for start, end in pairwise([0, *edges.tolist(), len(texts)]):
+        yield texts.slice(start, end - start)
+
+
 def decode_pieces(encoded: DataFrame, pieces: Pieces, ids: str = "piece_ids", column: str = "decoded") -> DataFrame:
     """``encoded`` with the texts of its ``ids`` in ``column``."""
-    shared = encoded.sparkSession.sparkContext.broadcast(pieces)
-
-    @F.pandas_udf("string")
-    def decode(rows: pd.Series) -> pd.Series:
-        return pd.Series([None if row is None else shared.value.decode(row.tolist()) for row in rows], dtype=object)
+    texts = pa.array(pieces.texts, pa.binary())
+
+    @F.arrow_udf("string")
+    def decode(rows: pa.Array) -> pa.Array:
+        lengths = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        ends = pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+        parts = pa.ListArray.from_arrays(ends, texts.take(rows.flatten()), mask=rows.is_null())
+        return pc.utf8_slice_codeunits(pc.binary_join(parts, b"").cast(pa.string()), 1)
 
     return encoded.withColumn(column, decode(ids))
 

@@ -6,8 +6,9 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 
-#: Words that a task remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Bytes of words that a task remembers before it starts afresh, and what a word takes beside its characters and ids.
+REMEMBERED = 100_000_000
+WORD = 170
 
 
 class WordIds:
@@ -20,6 +21,7 @@ class WordIds:
         self.first = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.used = 0
+        self.characters = 0
 
     @staticmethod
     def _put(array: np.ndarray, at: int, values: np.ndarray) -> np.ndarray:
@@ -37,11 +39,12 @@ class WordIds:
         self.length = self._put(self.length, len(self.number), length)
         self.ids = self._put(self.ids, self.used, np.fromiter((i for ids in found for i in ids), np.int32))
         self.used += int(length.sum())
+        self.characters += sum(map(len, words))
         self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
 
     def of_texts(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of words, in one array; and the number of ids of each."""
-        if len(self.number) > REMEMBERED:
+        if WORD * len(self.number) + self.characters + self.ids.nbytes > REMEMBERED:
             self.__init__(self.encode)
         fresh = list(dict.fromkeys(w for words in texts for w in words if w not in self.number))
         if fresh:

@@ -5,8 +5,8 @@
   others revisit it and keep only their headers.
 * Each archive is read back by one task, which checks the digests and gives a
   run of captures sorted by URL key, time and page id.
-* The runs are cut at common keys, and the pieces of each key range are merged
-  by a loser tree.  No range holds a site or a URL as a whole if that is large.
+* Spark deals the runs to ranges of keys, and a loser tree merges the pieces of
+  runs in each range.  No range holds a site or a URL as a whole if that is large.
 
 A null page has an empty payload; a null URL has an empty key.  Repeated rows
 are captures of their own, all of the same type.
@@ -15,7 +15,6 @@ are captures of their own, all of the same type.
 from __future__ import annotations
 
 import base64
-import bisect
 import hashlib
 import re
 import zlib
@@ -33,8 +32,6 @@ from sharewise.llm.tables import new_folder, read, saved
 ARCHIVE_BYTES = 1 << 30
 #: Captures in one key range, on average.
 RANGE = 50_000
-#: Keys drawn per range to place the cuts; more even ranges, same result.
-DRAWN = 20
 
 CAPTURE = pa.schema(
     [
@@ -198,35 +195,22 @@ def capture_runs(archives: DataFrame) -> DataFrame:
 
 def capture_history(runs: DataFrame) -> DataFrame:
     """All captures in the order of URL key, time and page id; ``key_range`` numbers the ranges in that order."""
-    captures = runs.count()
-    ranges = 1 + captures // RANGE
-    drawn = runs.select("url_key", "captured_at", F.coalesce("page_id", F.lit(-1)).alias("page_id"))
-    keys = sorted(map(tuple, drawn.sample(min(1.0, 2 * DRAWN * ranges / max(1, captures)), seed=1).collect())) if ranges > 1 else []
-    cuts = sorted({keys[len(keys) * i // ranges] for i in range(1, ranges)}) if keys else []
-    entry = pa.struct(list(CAPTURE))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = batch.to_pylist()
-            runs_of: list[list[dict]] = [[]]
-            places = [0]
-            for before, row in zip([None, *rows], rows):
-                place = bisect.bisect_right(cuts, capture_order(row)[:3])
-                if before is not None and (place != places[-1] or capture_order(row) < capture_order(before)):
-                    runs_of.append([])
-                    places.append(place)
-                runs_of[-1].append(row)
-                places[-1] = place
-            yield pa.RecordBatch.from_arrays([pa.array(places, pa.int64()), pa.array(runs_of, pa.list_(entry))], names=["key_range", "run"])
-
-    def merge(table: pa.Table) -> pa.Table:
-        runs = table.column("run").to_pylist()
-        ordered = merge_runs([[(*capture_order(row), i, j) for j, row in enumerate(run)] for i, run in enumerate(runs)])
-        merged = pa.Table.from_pylist([runs[i][j] for *_, i, j in ordered], CAPTURE)
-        return merged.add_column(0, "key_range", pa.array([table.column("key_range")[0].as_py()] * len(merged), pa.int64()))
-
-    pieces = runs.mapInArrow(cut, f"key_range long, run array<struct<{re.sub(r'(\w+) (\w+)', r'\1:\2', CAPTURE_COLUMNS)}>>")
-    return pieces.where(F.size("run") > 0).groupBy("key_range").applyInArrow(merge, f"key_range long, {CAPTURE_COLUMNS}")
+    ranges = 1 + runs.count() // RANGE
+    page_id = F.coalesce("page_id", F.lit(-1))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key_range, found = TaskContext.get().partitionId(), []
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            # The pieces of runs come one after the other, each in its own order.
+            if not found or capture_order(row) < capture_order(found[-1][-1]):
+                found.append([])
+            found[-1].append(row)
+        ordered = merge_runs([[(*capture_order(row), i, j) for j, row in enumerate(run)] for i, run in enumerate(found)])
+        merged = pa.Table.from_pylist([found[i][j] for *_, i, j in ordered], CAPTURE)
+        yield from merged.add_column(0, "key_range", pa.array([key_range] * len(merged), pa.int64())).to_batches()
+
+    dealt = runs.repartitionByRange(ranges, "url_key", "captured_at", page_id, "record_offset", "archive")
+    return dealt.mapInArrow(merge, f"key_range long, {CAPTURE_COLUMNS}")
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

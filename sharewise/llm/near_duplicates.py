@@ -304,7 +304,7 @@ def linked_nodes(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     pairs, crowded = candidate_pairs(nodes)
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).union(crowded).distinct()
     wanted = saved(nodes.join(ends, "node").select("node", "doc_id", "text_key"), "near-wanted")
-    sets = saved(_shingles_of(documents, wanted), "near-sets").dropDuplicates(["node"])
+    sets = saved(_shingles_of(documents, wanted).dropDuplicates(["node"]), "near-sets")
     links = saved(_links_in_groups(sets, pairs), "near-links")
     groups = _connected(pairs, sets, saved(components(links), "near-components"), most=4)
     more = saved(pairs_in_crowds(sets.join(crowded, "node", "left_semi"), groups), "near-pairs")

@@ -131,7 +131,9 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
     found = _once(_words(F.col("_row.text")), lambda w: F.struct(F.size(w).alias("n_words"), confirmed(w).alias("runs")))
     rows = documents.select(F.struct("*").alias("_row"), F.xxhash64("text").alias("text_key"))
     near, others = split_by_key(rows, hits, "text_key")
-    joined = near.join(hits.withColumnRenamed("candidates", "_candidates"), "text_key", "left").select("_row", "_candidates")
+    # The same few phrases fill the candidates: a file of 10 MB can hold gigabytes, too much to broadcast.
+    candidates = hits.withColumnRenamed("candidates", "_candidates").hint("merge")
+    joined = near.join(candidates, "text_key", "left").select("_row", "_candidates")
     joined = joined.unionAll(others.select("_row", F.lit(None).cast(none_type).alias("_candidates")))
     result = joined.select("_row", found.alias("_found")).select(
         "_row",

@@ -44,3 +44,9 @@ def test_empty_tables(spark, documents, no_documents):
     nothing = spark.createDataFrame([], "item_id long, text string")
     assert find_benchmark_text(no_documents, nothing).count() == 0
     assert drop_contaminated(documents, nothing).count() == documents.count()
+
+
+def test_candidates_are_never_broadcast(spark, documents):
+    found = find_benchmark_text(documents, spark.createDataFrame(ITEMS, "item_id long, text string"))
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [text_key" in plan and "BroadcastHashJoin [text_key" not in plan

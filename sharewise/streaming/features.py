@@ -1,23 +1,17 @@
 """The distribution report maintained over a stream of appended typed rows.
 
-Totals are a streaming aggregation held in Spark's state store, keyed by
-``(Feature_Name, Feature_Value)``:
-
-* ``sum`` and ``count`` features add each row's measure or id-presence; rows
-  are partially aggregated per batch before they reach the state store;
-* ``count_distinct`` features first pass a streaming de-duplication on
-  ``(Feature_Name, Feature_Value, Id)``, so an id counts once over the whole
-  stream however often it arrives.
-
-The aggregation runs in complete mode and ``foreachBatch`` apportions the
-current totals and overwrites the published report, so the report after the
-last batch equals the batch report over every row seen.  Replaying a batch
-after a restart recomputes the same totals from the committed state and
-rewrites the same report.
-
-State grows with the number of distinct values (and of distinct ids of
-``count_distinct`` features); on a cluster the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) keeps it off the heap.
+The job keeps two tables, which grow with the number of distinct values and ids
+and are only ever aggregated and joined, so no task holds them in memory:
+
+* ``parts/batch=<id>``: what a batch adds, one row per feature and value, for
+  ``count_distinct`` features one per value and id;
+* ``totals/<0 or 1>``: the figures of every value after the last two batches.
+
+A batch adds its part to the figures of the batch before.  An id counts only if no
+earlier part has it with that value, however often it arrives.  A batch that is run
+again after a restart reads the same tables and rewrites its own, so nothing is
+lost or counted twice.  The report is published after each batch and equals the
+batch report over every row seen.
 """
 
 from __future__ import annotations
@@ -29,100 +23,79 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from sharewise.operators.apportion import apportion
+from sharewise.operators.apportion import rounding_steps
+from sharewise.operators.joins import attach
 from sharewise.operators.rules import COUNT, COUNT_DISTINCT, SUM, check_rules
 from sharewise.operators.totals import NAME, VALUE, feature_columns, long_form
 from sharewise.streaming.sources import job_folder, parquet_stream
 
+PARTS_SCHEMA = f"{NAME} string, {VALUE} string, id string, sum bigint, count bigint, batch int"
+TOTALS_SCHEMA = f"{NAME} string, {VALUE} string, sum bigint, count bigint, ids bigint"
 
-def streaming_totals(
-    rows: DataFrame,
-    rules: Mapping[str, str],
-    features: Sequence[str] | None = None,
-    *,
-    id_col: str = "Id",
-    measure: str = "N",
-) -> DataFrame:
-    """A streaming ``Feature_Name, Feature_Value, Total`` aggregation of ``rows``.
-
-    Every (feature, value) seen gets a row, also when all its ids or measures
-    are null, exactly as in the batch totals.
-    """
-    if features is None:
-        features = feature_columns(rows, id_col, measure)
-    features = list(features)
-    check_rules(features, rules)
-    for feature in features:
-        if rules[feature] not in (SUM, COUNT, COUNT_DISTINCT):
-            raise ValueError(f"rule {rules[feature]!r} of {feature} cannot be kept in a stream")
-    sums = [f for f in features if rules[f] == SUM]
-    counts = [f for f in features if rules[f] == COUNT]
-    distinct = [f for f in features if rules[f] == COUNT_DISTINCT]
-    name = F.col(NAME)
 
+def batch_part(rows: DataFrame, features: Sequence[str], distinct: Sequence[str], id_col: str = "Id", measure: str = "N") -> DataFrame:
+    """What ``rows`` add: sum and count per feature and value, and per id for the ``distinct`` features."""
     long = long_form(rows, features, carry=[id_col, measure])
-    every = long.select(
-        NAME,
-        VALUE,
-        F.when(name.isin(sums), F.col(measure).cast("bigint")).alias("_sum"),
-        F.when(name.isin(counts) & F.col(id_col).isNotNull(), F.lit(1)).alias("_count"),
-        F.lit(None).cast("int").alias("_distinct"),
+    own_id = F.when(F.col(NAME).isin(list(distinct)), F.col(id_col).cast("string"))
+    return long.groupBy(NAME, VALUE, own_id.alias("id")).agg(
+        F.sum(F.col(measure).cast("bigint")).alias("sum"), F.count(id_col).alias("count")
     )
-    parts = every
-    if distinct:
-        ids = (
-            long.filter(name.isin(distinct) & F.col(id_col).isNotNull())
-            .select(NAME, VALUE, id_col)
-            .dropDuplicates([NAME, VALUE, id_col])
-        )
-        parts = every.unionByName(
-            ids.select(
-                NAME,
-                VALUE,
-                F.lit(None).cast("bigint").alias("_sum"),
-                F.lit(None).cast("int").alias("_count"),
-                F.lit(1).alias("_distinct"),
-            )
-        )
-    agg = parts.groupBy(NAME, VALUE).agg(
-        F.sum("_sum").alias("_sum"), F.count("_count").alias("_count"), F.count("_distinct").alias("_distinct")
-    )
-    total = (
-        F.when(name.isin(sums), F.col("_sum"))
-        .when(name.isin(counts), F.col("_count"))
-        .otherwise(F.col("_distinct"))
-    )
-    return agg.select(NAME, VALUE, total.cast("bigint").alias("Total"))
+
+
+def added_totals(part: DataFrame, earlier: DataFrame | None, before: DataFrame | None) -> DataFrame:
+    """The figures ``before`` a batch plus its ``part``; ids that ``earlier`` parts have with a value count no more."""
+    new = F.col("id").isNotNull()
+    if earlier is not None:
+        known = earlier.where("id IS NOT NULL").select(NAME, VALUE, "id").distinct().withColumn("_known", F.lit(True))
+        part = attach(part, known, [NAME, VALUE, "id"], bounded=False, how="left")
+        new = new & F.col("_known").isNull()
+    rows = part.select(NAME, VALUE, "sum", "count", new.cast("bigint").alias("ids"))
+    if before is not None:
+        rows = rows.unionByName(before)
+    return rows.groupBy(NAME, VALUE).agg(*[F.sum(c).alias(c) for c in ("sum", "count", "ids")])
 
 
 def start_distribution_stream(
     rows: DataFrame,
     rules: Mapping[str, str],
-    report_path: str,
-    checkpoint_location: str,
+    folder: str,
     *,
     features: Sequence[str] | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the job that keeps ``report_path`` (parquet) current.
+    """Start the job that keeps ``folder/report`` (parquet) current.
 
-    ``trigger`` is passed to ``DataStreamWriter.trigger`` (default: process
-    what is there now, then stop).
+    ``folder`` also holds the job's tables and its checkpoint.  ``trigger`` is
+    passed to ``DataStreamWriter.trigger`` (default: process what is there now,
+    then stop).
     """
-    totals = streaming_totals(rows, rules, features)
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        report = apportion(batch, [NAME], [VALUE], bounded_groups=True)
-        report.write.mode("overwrite").parquet(report_path)
-
-    writer = (
-        totals.writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint_location)
-        .queryName(f"distribution-{os.path.basename(report_path.rstrip('/'))}")
-    )
-    writer = writer.trigger(**(trigger or {"availableNow": True}))
-    return writer.start()
+    features = list(features or feature_columns(rows))
+    check_rules(features, rules)
+    for feature in features:
+        if rules[feature] not in (SUM, COUNT, COUNT_DISTINCT):
+            raise ValueError(f"rule {rules[feature]!r} of {feature} cannot be kept in a stream")
+    of_rule = {rule: [f for f in features if rules[f] == rule] for rule in (SUM, COUNT, COUNT_DISTINCT)}
+    spark = rows.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        parts = os.path.join(folder, "parts")
+        batch_part(batch, features, of_rule[COUNT_DISTINCT]).write.mode("overwrite").parquet(f"{parts}/batch={batch_id}")
+        every = spark.read.schema(PARTS_SCHEMA).parquet(parts)
+        earlier = before = None
+        if batch_id:
+            earlier = every.where(F.col("batch") < batch_id)
+            before = spark.read.schema(TOTALS_SCHEMA).parquet(f"{folder}/totals/{(batch_id - 1) % 2}")
+        current = f"{folder}/totals/{batch_id % 2}"
+        added_totals(every.where(F.col("batch") == batch_id), earlier, before).write.mode("overwrite").parquet(current)
+
+        name = F.col(NAME)
+        total = F.when(name.isin(of_rule[SUM]), F.col("sum")).when(name.isin(of_rule[COUNT]), F.col("count")).otherwise(F.col("ids"))
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(current).select(NAME, VALUE, total.alias("Total"))
+        steps = rounding_steps(totals, [NAME], [VALUE], bounded_groups=True, reuse_totals=False)
+        steps.select(NAME, VALUE, "Total", "Percentage").write.mode("overwrite").parquet(f"{folder}/report")
+
+    writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", f"{folder}/checkpoint")
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def streamed_distribution(
@@ -135,12 +108,10 @@ def streamed_distribution(
 ) -> DataFrame:
     """Run the stream over what ``source`` holds now and read the published report.
 
-    ``folder`` keeps the checkpoint and the report; running again with the
-    same folder resumes from the saved progress.
+    ``folder`` keeps the job's tables, checkpoint and report; running again with
+    the same folder resumes from the saved progress.
     """
     folder = folder or job_folder(spark, "distribution")
-    report_path = os.path.join(folder, "report")
     rows = parquet_stream(spark, source, files_per_batch=files_per_batch)
-    query = start_distribution_stream(rows, rules, report_path, os.path.join(folder, "checkpoint"))
-    query.awaitTermination()
-    return spark.read.parquet(report_path)
+    start_distribution_stream(rows, rules, folder).awaitTermination()
+    return spark.read.parquet(os.path.join(folder, "report"))

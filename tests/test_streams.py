@@ -115,3 +115,14 @@ def test_upsert_keeps_latest_delivery_per_file(spark, scratch_dir):
     # Running again with nothing new changes nothing.
     rerun = merged_file_reports(spark, source, rules, files_per_batch=1, folder=folder)
     _same(rerun, expected)
+
+
+def test_distribution_stream_keeps_no_values_in_memory(spark, scratch_dir):
+    source = os.path.join(scratch_dir, "rows")
+    folder = os.path.join(scratch_dir, "job")
+    for rows in BATCHES:
+        _land(spark.createDataFrame(rows, ROW_SCHEMA), source)
+    report = streamed_distribution(spark, source, RULES, files_per_batch=1, folder=folder)
+    _same(report, feature_distribution(spark.read.parquet(source), RULES))
+    # A state store would hold every value and id in the executors.
+    assert not os.path.exists(os.path.join(folder, "checkpoint", "state"))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from sharewise.functions.fields import feature_names, field_count
+from sharewise.operators.checkpoints import materialize
 
 REPORT_SCHEMA = "Feature_Name string, Feature_Value string, Total bigint, Percentage double"
 
@@ -72,15 +73,18 @@ def write_report_csv(
     """Write ``df`` as CSV with a header.
 
     ``single_file`` gathers the rows into one task only at the write, so the
-    plan above it stays parallel.  ``partition_by`` writes one folder per key
-    with one file each.
+    plan above it stays parallel.  Rows in ``order`` are sorted and saved in
+    parts before that, so the one task copies them part by part and holds none.
+    ``partition_by`` writes one folder per key with one file each.
     """
     out = df
     if partition_by:
         out = out.repartition(*partition_by)
+    elif single_file and order:
+        out = materialize(out.orderBy(*order)).coalesce(1)
     elif single_file:
         out = out.repartition(1)
-    if order:
+    if order and (partition_by or not single_file):
         out = out.sortWithinPartitions(*order)
     writer = out.write.mode(mode).options(**REPORT_CSV_OPTIONS)
     if partition_by:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sharewise.functions.fields import field_count, split_fields
+from sharewise.operators.checkpoints import materialize
 from sharewise.sources.csv import read_feature_csv, read_report_csv, write_report_csv
 from sharewise.sources.deliveries import delivery_files, latest_lines, line_problems, parse_lines
 
@@ -146,3 +147,18 @@ def test_parsing_matches_plain_python(spark):
         ("a.csv", 8, "null_measure"),
         ("b.csv", 2, "bad_measure"),
     }
+
+
+def test_single_file_is_written_from_sorted_parts(spark, scratch_dir, monkeypatch):
+    saved = []
+    monkeypatch.setattr("sharewise.sources.csv.materialize", lambda df: saved.append(materialize(df)) or saved[-1])
+    path = os.path.join(scratch_dir, "sorted")
+    rows = spark.range(20_000).select(
+        F.lit("Feature_A").alias("Feature_Name"), F.sha2(F.col("id").cast("string"), 256).alias("Feature_Value"), F.col("id").alias("Total"), F.lit(0.0).alias("Percentage")
+    )
+    write_report_csv(rows.repartition(7), path, order=["Feature_Value"])
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 1
+    values = [r.Feature_Value for r in read_report_csv(spark, path).collect()]
+    assert len(values) == 20_000 and values == sorted(values)
+    # The order was made before the one task that writes, which only copies.
+    assert len(saved) == 1 and [r.Feature_Value for r in saved[0].collect()] == values

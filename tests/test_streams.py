@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from sharewise import feature_distribution
 from sharewise.jobs.delivered import combined_report, file_reports
+from sharewise.streaming.changes import BUCKETS
 from sharewise.streaming.deliveries import merged_file_reports, streamed_file_report
 from sharewise.streaming.features import streamed_distribution
 
@@ -126,3 +127,20 @@ def test_distribution_stream_keeps_no_values_in_memory(spark, scratch_dir):
     _same(report, feature_distribution(spark.read.parquet(source), RULES))
     # A state store would hold every value and id in the executors.
     assert not os.path.exists(os.path.join(folder, "checkpoint", "state"))
+
+
+def _many_files(spark, source):
+    _land(_lines(spark, [(f"f{i}.csv", 1, T0, f"{i}, FA-1, {i}") for i in range(3 * BUCKETS)]), source)
+
+
+def _folders(path):
+    return [name for name in os.listdir(path) if "=" in name]
+
+
+def test_file_report_stream_has_no_folder_per_file(spark, scratch_dir):
+    source, folder = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "job")
+    _many_files(spark, source)
+    report = streamed_file_report(spark, source, {"Feature_A": "sum"}, folder=folder)
+    assert [tuple(r) for r in report.collect()] == [("Feature_A", "FA-1", sum(range(3 * BUCKETS)), 1.0)]
+    assert len(_folders(os.path.join(folder, "log", "batch_id=0"))) <= BUCKETS
+    assert len(_folders(os.path.join(folder, "partials"))) <= BUCKETS

@@ -144,3 +144,10 @@ def test_file_report_stream_has_no_folder_per_file(spark, scratch_dir):
     assert [tuple(r) for r in report.collect()] == [("Feature_A", "FA-1", sum(range(3 * BUCKETS)), 1.0)]
     assert len(_folders(os.path.join(folder, "log", "batch_id=0"))) <= BUCKETS
     assert len(_folders(os.path.join(folder, "partials"))) <= BUCKETS
+
+
+def test_upserted_table_has_no_folder_per_file(spark, scratch_dir):
+    source, folder = os.path.join(scratch_dir, "lines"), os.path.join(scratch_dir, "job")
+    _many_files(spark, source)
+    assert merged_file_reports(spark, source, {"Feature_A": "sum"}, folder=folder).count() == 3 * BUCKETS
+    assert len(_folders(os.path.join(folder, "reports"))) <= BUCKETS

@@ -107,14 +107,16 @@ def _apportion_sql(group: Sequence[str], bounded: bool) -> str:
 
 # One aggregate call without nested calls, which can take a FILTER clause.
 _SINGLE_CALL = re.compile(r"\s*\w+\s*\([^()]*\)\s*")
+_DISTINCT_COUNT = re.compile(r"\s*COUNT\s*\(\s*DISTINCT\s+([^(),]+)\)\s*", re.IGNORECASE)
 
 
 def _totals_sql(rules_sql: Mapping[str, str], names: Sequence[str], long: str, group: str, args: dict) -> str:
     """Totals of every feature in one pass over the rows ``long``, each under its own rule text.
 
-    A filter keeps each rule to its own features, so a distinct count does not
-    spread the other features' rows by id.  Rule texts of several calls are
-    evaluated for every feature and used for their own.
+    A filter keeps each rule to its own features.  For a distinct count, where a
+    filter would make Spark double all rows and spread them by id, the counted
+    expression is null for other features instead.  Rule texts of several calls
+    are evaluated for every feature and used for their own.
     """
     by_rule: dict[str, list[str]] = {}
     for name in names:
@@ -123,7 +125,10 @@ def _totals_sql(rules_sql: Mapping[str, str], names: Sequence[str], long: str, g
     cases = ""
     for text, members in by_rule.items():
         own = f"Feature_Name IN ({', '.join(members)})"
-        total = f"{text} FILTER (WHERE {own})" if _SINGLE_CALL.fullmatch(text) else text
+        if distinct := _DISTINCT_COUNT.fullmatch(text):
+            total = f"COUNT(DISTINCT CASE WHEN {own} THEN {distinct[1]} END)"
+        else:
+            total = f"{text} FILTER (WHERE {own})" if _SINGLE_CALL.fullmatch(text) else text
         cases += f" WHEN {own} THEN CAST({total} AS BIGINT)"
     return f"SELECT {group}, CASE{cases} END AS Total FROM ({long}) GROUP BY {group}"
 

@@ -12,6 +12,7 @@ import duckdb
 import pytest
 
 from sharewise.jobs import delivered, typed_rows
+from sharewise.plans.sql import feature_totals_sql
 
 
 @pytest.fixture(scope="module")
@@ -151,3 +152,10 @@ def test_weekly_drift_links_consecutive_weeks(spark, sf0001):
             assert r.Change is None
         else:
             assert r.Change == pytest.approx(r.Percentage - previous)
+
+
+def test_distinct_counts_in_sql_do_not_double_the_rows(spark):
+    spark.createDataFrame([("1", "a", "x", 1), ("1", "a", "y", 2)], "Id string, A string, B string, N int").createOrReplaceTempView("few_rows")
+    totals = feature_totals_sql(spark, "few_rows", ["A", "B"], {"A": "COUNT(DISTINCT Id)", "B": "SUM(N)"})
+    assert sorted(tuple(r) for r in totals.collect()) == [("A", "a", 1), ("B", "x", 1), ("B", "y", 2)]
+    assert "Expand" not in totals._jdf.queryExecution().optimizedPlan().toString()

@@ -180,3 +180,12 @@ def test_dependencies(spark):
         baseline = max(Counter(row[t] for row in rows).values())
         assert (r.Given_Values, r.Baseline_Rows, r.Explained_Rows, r.Exceptions) == (len(best), baseline, explained, 60 - explained)
         assert r.Strength == (explained - baseline) / (60 - baseline)
+
+
+def test_dependencies_pair_values_without_arrays(spark):
+    names = list("ABCDE")
+    rows = spark.createDataFrame([("x" * 100,) * 5], ", ".join(f"{name} string" for name in names))
+    found = dependencies.dependencies(rows, names)
+    assert {r.Strength for r in found.collect()} == {None}
+    # The one array left turns each counted pair around; none is built for each row of the table.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Generate inline") == 1

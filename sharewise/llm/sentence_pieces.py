@@ -7,7 +7,7 @@ is final and is given out, so memory does not grow with the text.
 
 Spaces are written as U+2581, with one more in front of the text.  Characters
 outside the vocabulary, and real U+2581, become byte pieces, so decoding gives
-every text back exactly.  A null text has null ids, an empty one none; other
+every text back exactly.  Short words are searched many at a time, by the same rule.  A null text has null ids, an empty one none; other
 columns and repeated rows are kept as they are.
 """
 
@@ -34,9 +34,78 @@ SPACE = "▁"
 REAL_SPACE_MARK = "\ud800"
 #: Bytes of texts that are cut into words at a time; a longer text is taken alone.
 SLICE = 1_000_000
+#: Short words that are searched at a time.
+TOGETHER = 8192
 UNIT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 
 
+class PieceTree:
+    """All beginnings of pieces as numbered nodes, to follow many words through at once.
+
+    The node after ``node`` and a letter is ``child[base[node] + letter]``, if ``owner`` has ``node`` there.
+    """
+
+    def __init__(self, pieces: Pieces) -> None:
+        number = {"": 0} | {begun: i for i, begun in enumerate(pieces.begun, 1)}
+        letters = sorted({ord(letter) for piece in pieces.ids for letter in piece})
+        self.letter = np.zeros(max(letters, default=0) + 2, np.int64)  # 0 for those that no piece has
+        self.letter[letters] = np.arange(1, len(letters) + 1)
+        self.score = np.array([-math.inf, *pieces.begun.values()])
+        self.piece = np.array([pieces.ids.get(begun, -1) for begun in number], np.int32)
+        after: dict[int, list[tuple[int, int]]] = {}
+        for begun in pieces.begun:
+            after.setdefault(number[begun[:-1]], []).append((int(self.letter[ord(begun[-1])]), number[begun]))
+        self.base = np.zeros(len(number), np.int64)
+        taken: dict[int, tuple[int, int]] = {}
+        base = 0
+        for node, children in sorted(after.items(), key=lambda x: -len(x[1])):
+            while any(base + letter in taken for letter, _ in children):
+                base += 1
+            self.base[node] = base
+            taken.update((base + letter, (node, child)) for letter, child in children)
+        self.owner, self.child = np.full((2, base + len(letters) + 1), -1)
+        for slot, (node, child) in taken.items():
+            self.owner[slot], self.child[slot] = node, child
+
+    def search(self, words: list[str], longest: int, byte_score: float) -> list[list[int] | None]:
+        """Ids of the best cut of each word; None where it needs byte pieces."""
+        size = np.fromiter(map(len, words), np.int64, len(words))
+        width = int(size.max())
+        codes = np.array(words, f"<U{width}").view("<u4").reshape(-1, width).T
+        letters = self.letter[np.minimum(codes, len(self.letter) - 1)]
+        best = np.full((width + 1, len(words)), -math.inf)  # score of the best path to each boundary
+        best[0] = 0
+        before = np.zeros(best.shape, np.int64)  # the boundary before it
+        piece = np.full(best.shape, -1, np.int32)  # and the piece between them
+        for start in range(width):
+            rows = np.flatnonzero(size > start)
+            here, node = best[start].take(rows), np.zeros(len(rows), np.int64)
+            won = here + byte_score >= best[start + 1].take(rows)
+            at = rows[won]
+            best[start + 1][at], before[start + 1][at], piece[start + 1][at] = here[won] + byte_score, start, -1
+            for end in range(start + 1, min(start + longest, width) + 1):
+                slot = self.base.take(node) + letters[end - 1].take(rows)
+                on = np.flatnonzero(self.owner.take(slot) == node)
+                if not len(on):
+                    break
+                rows, here, node = rows.take(on), here.take(on), self.child.take(slot.take(on))
+                score = here + self.score.take(node)
+                won = np.flatnonzero(score >= best[end].take(rows))
+                at = rows.take(won)
+                best[end][at], before[end][at], piece[end][at] = score.take(won), start, self.piece.take(node.take(won))
+        cut = np.zeros((len(words), width + 1), bool)
+        rows, end = np.arange(len(words)), size
+        while len(rows):
+            cut[rows, end] = True
+            end = before[end, rows]
+            rows, end = rows[end > 0], end[end > 0]
+        ids = piece.T[cut]
+        ends = np.cumsum(cut.sum(axis=1)).tolist()
+        plain = (~(cut & (piece.T < 0)).any(axis=1)).tolist()
+        ids = ids.tolist()
+        return [ids[a:b] if whole else None for a, b, whole in zip([0, *ends], ends, plain)]
+
+
 @dataclass
 class Pieces:
     """A vocabulary: ids and scores of pieces, and the ids of the 256 bytes."""
@@ -51,6 +120,17 @@ class Pieces:
         self.longest = max(map(len, self.ids), default=1)
         # Scores of pieces, and minus infinity for what only begins one.
         self.begun = {piece[:end]: -math.inf for piece in self.ids for end in range(1, len(piece))} | self.scores
+        self.tree = PieceTree(self)
+
+    def search_words(self, words: list[str]) -> list[list[int]]:
+        """Ids of the best cut of each word."""
+        found: list[list[int] | None] = [None] * len(words)
+        short = [i for i, word in enumerate(words) if 0 < len(word) <= 2 * self.longest]
+        for at in range(0, len(short), TOGETHER):
+            some = short[at : at + TOGETHER]
+            for i, ids in zip(some, self.tree.search([words[i] for i in some], self.longest, self.byte_score)):
+                found[i] = ids
+        return [list(self.search(word)) if ids is None else ids for word, ids in zip(words, found)]
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of the best cut of ``text``, given out as soon as they are final."""
@@ -137,7 +217,7 @@ def encode_pieces(documents: DataFrame, pieces: Pieces, column: str = "piece_ids
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordIds(lambda words: [list(shared.value.search(word)) for word in words])
+        known = WordIds(shared.value.search_words)
         for texts in batches:
             found, lengths = [np.zeros(0, np.int32)], [np.zeros(1, np.int64)]
             for some in _slices(texts):

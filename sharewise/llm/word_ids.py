@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 
@@ -11,12 +12,24 @@ REMEMBERED = 100_000_000
 WORD = 170
 
 
+class Numbers(dict):
+    """Numbers words in the order in which they are first looked up; ``fresh`` lists those that are new."""
+
+    def __init__(self) -> None:
+        self.fresh: list[str | bytes] = []
+
+    def __missing__(self, word: str | bytes) -> int:
+        self.fresh.append(word)
+        self[word] = number = len(self)
+        return number
+
+
 class WordIds:
     """``encode`` gives the ids of each of a list of words (text or bytes)."""
 
     def __init__(self, encode: Callable[[list], Sequence[Sequence[int]]]) -> None:
         self.encode = encode
-        self.number: dict[str | bytes, int] = {}
+        self.number = Numbers()
         self.ids = np.zeros(0, np.int32)
         self.first = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
@@ -33,24 +46,25 @@ class WordIds:
         return array
 
     def _learn(self, words: list) -> None:
+        """Encode the words that were numbered last."""
+        known = len(self.number) - len(words)
         found = self.encode(words)
         length = np.fromiter(map(len, found), np.int64, len(found))
-        self.first = self._put(self.first, len(self.number), self.used + np.cumsum(length) - length)
-        self.length = self._put(self.length, len(self.number), length)
-        self.ids = self._put(self.ids, self.used, np.fromiter((i for ids in found for i in ids), np.int32))
+        self.first = self._put(self.first, known, self.used + np.cumsum(length) - length)
+        self.length = self._put(self.length, known, length)
+        self.ids = self._put(self.ids, self.used, np.fromiter(chain.from_iterable(found), np.int32))
         self.used += int(length.sum())
         self.characters += sum(map(len, words))
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
 
     def of_texts(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as lists of words, in one array; and the number of ids of each."""
         if WORD * len(self.number) + self.characters + self.ids.nbytes > REMEMBERED:
             self.__init__(self.encode)
-        fresh = list(dict.fromkeys(w for words in texts for w in words if w not in self.number))
-        if fresh:
-            self._learn(fresh)
         counts = np.fromiter(map(len, texts), np.int64, len(texts))
-        at = np.fromiter((n for words in texts for n in map(self.number.__getitem__, words)), np.int64, int(counts.sum()))
+        at = np.fromiter(map(self.number.__getitem__, chain.from_iterable(texts)), np.int64, int(counts.sum()))
+        if self.number.fresh:
+            self._learn(self.number.fresh)
+            self.number.fresh = []
         length = self.length[at]
         ends = np.cumsum(length)
         ids = self.ids[np.repeat(self.first[at] - (ends - length), length) + np.arange(int(length.sum()))]

@@ -150,3 +150,11 @@ def test_pieces_round_trip_and_are_the_best_cut(spark, documents):
     text = "▁" + "antidisestablishmentarianism" * 20
     score = {pieces.ids[piece]: value for piece, value in pieces.scores.items()}
     assert sum(score[i] for i in pieces.search(text)) == cost(text)
+
+
+def test_many_words_are_cut_like_each_alone(documents):
+    pieces = load_pieces(model_path())
+    words = {"▁" + word for row in documents.collect() for word in (row.text or "").split()}
+    # Made up: no word, characters outside the vocabulary, zeros at the end, and words around the longest that are searched together.
+    words = [*words, "", "\ud800", "a\0b\0", "\U0001f600x", *("▁" + "ab" * n for n in range(14, 18))]
+    assert pieces.search_words(words) == [list(pieces.search(word)) for word in words]

@@ -10,7 +10,7 @@ from fractions import Fraction
 from itertools import combinations
 
 from sharewise.jobs.active_ids import add_changes, trailing_ids
-from sharewise.jobs.combinations import frequent_combinations
+from sharewise.jobs.combinations import candidate_sets, count_candidates, frequent_combinations
 from sharewise.jobs.corrections import suggested_values
 from sharewise.jobs.senders import deliveries_with_notes
 from sharewise.operators.distinct import estimated_ids, id_hash, smallest_hashes
@@ -67,6 +67,15 @@ def test_combinations_equal_counting_all(spark):
     assert all(abs(r.Lift - expected[tuple(r.Features), tuple(r.Values)][1]) < 1e-9 for r in found) and len(found) == len(expected)
 
 
+def test_combinations_are_counted_only_where_all_parts_are_frequent(spark):
+    known = {(0,): [(1,), (2,)], (1,): [(3,)], (2,): [(4,), (5,)], (0, 1): [(2, 3)], (0, 2): [(2, 4), (2, 5)], (1, 2): [(3, 5)]}
+    assert candidate_sets(known, 3) == [(0, 1, 2)]
+    assert candidate_sets({s: found for s, found in known.items() if s != (1, 2)}, 3) == []
+    rows = [(2, 3, 5, 7), (2, 3, 4, 1), (1, 3, 5, 1), (2, None, 5, 1), (2, 3, 5, 2)]
+    baskets = spark.createDataFrame(rows, "a int, b int, c int, rows long").coalesce(1)
+    assert [tuple(r) for r in count_candidates(baskets, known, [(0, 1, 2)], 6).collect()] == [(0, 5, 9)]
+
+
 def test_trailing_ids_with_late_and_repeated_changes(spark, scratch_dir):
     pick, path = random.Random(8), os.path.join(scratch_dir, "days")
     rows = [(pick.choice([None, *map(str, range(40))]), START + dt.timedelta(days=pick.choice([0, 1, 2, 9, 33]), hours=pick.randrange(24))) for _ in range(200)]

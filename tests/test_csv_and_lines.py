@@ -162,3 +162,9 @@ def test_single_file_is_written_from_sorted_parts(spark, scratch_dir, monkeypatc
     assert len(values) == 20_000 and values == sorted(values)
     # The order was made before the one task that writes, which only copies.
     assert len(saved) == 1 and [r.Feature_Value for r in saved[0].collect()] == values
+
+
+def test_lines_are_not_moved_to_find_latest_deliveries(spark):
+    lines = spark.createDataFrame(LINES, "source_file string, line_no bigint, landed_at timestamp, line string")
+    plan = latest_lines(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

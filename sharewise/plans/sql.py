@@ -130,7 +130,9 @@ def _totals_sql(rules_sql: Mapping[str, str], names: Sequence[str], long: str, g
         else:
             total = f"{text} FILTER (WHERE {own})" if _SINGLE_CALL.fullmatch(text) else text
         cases += f" WHEN {own} THEN CAST({total} AS BIGINT)"
-    return f"SELECT {group}, CASE{cases} END AS Total FROM ({long}) GROUP BY {group}"
+    # By value first: when memory runs short, Spark groups by sorting, and values differ sooner than feature names.
+    keys = ", ".join(reversed(group.split(", ")))
+    return f"SELECT {group}, CASE{cases} END AS Total FROM ({long}) GROUP BY {keys}"
 
 
 def _long_sql(features: Sequence[str], args: dict) -> str:

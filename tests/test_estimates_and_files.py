@@ -159,3 +159,10 @@ def test_distinct_counts_in_sql_do_not_double_the_rows(spark):
     totals = feature_totals_sql(spark, "few_rows", ["A", "B"], {"A": "COUNT(DISTINCT Id)", "B": "SUM(N)"})
     assert sorted(tuple(r) for r in totals.collect()) == [("A", "a", 1), ("B", "x", 1), ("B", "y", 2)]
     assert "Expand" not in totals._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_sql_totals_group_by_value_before_name(spark):
+    spark.createDataFrame([("1", "a", "x", 1)], "Id string, A string, B string, N int").createOrReplaceTempView("few_rows")
+    totals = feature_totals_sql(spark, "few_rows", ["A", "B"], {"A": "COUNT(Id)", "B": "SUM(N)"})
+    assert totals.columns == ["Feature_Name", "Feature_Value", "Total"]
+    assert "Aggregate [Feature_Value#" in totals._jdf.queryExecution().optimizedPlan().toString()

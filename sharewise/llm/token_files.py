@@ -1,8 +1,9 @@
 """Compressed files of token ids.
 
 Documents are range-partitioned and sorted by id; each task encodes its texts
-and writes one file: blocks of ids (see ``id_coder``), each with its sizes and the
-crc32 of its ids, then a table of the documents.  Files and the ids in them
+and writes one file: groups of blocks of ids, each group with the model that its
+blocks are coded by (see ``id_coder``) and each block with its sizes and the crc32 of
+its ids, then a table of the documents.  Files and the ids in them
 follow the order of document ids, and each document ends with ``END``.
 
 A null text is an empty one; documents without an id come first; repeated rows
@@ -15,6 +16,7 @@ import os
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sharewise.llm.id_coder import ABREAST, BLOCK, decode_blocks, encode_blocks
+from sharewise.llm.id_coder import ABREAST, BLOCK, Model, decode_blocks, encode_blocks
 from sharewise.llm.shared_files import new_file, open_file
 from sharewise.llm.tables import new_folder, read, saved
 from sharewise.llm.word_ids import WordIds
 
-MAGIC = b"TOKENS01"
+MAGIC = b"TOKENS02"
 END = 2
-HEAD = struct.Struct("<IIII")  # ids, coded words, plain bytes, crc32 of the ids as unsigned 32-bit integers
+GROUP = struct.Struct("<II")  # blocks, bytes of the model
+HEAD = struct.Struct("<III")  # ids, coded words, crc32 of the ids as unsigned 32-bit integers
 TAIL = struct.Struct("<QI8s")  # where the documents' table begins, its crc32, the magic bytes
 
 
@@ -50,10 +53,14 @@ class TokenFileWriter:
 
     def _write(self, ids: np.ndarray) -> None:
         blocks = [ids[at : at + BLOCK] for at in range(0, len(ids), BLOCK)]
-        for block, (words, plain) in zip(blocks, encode_blocks(blocks)):
+        if not blocks:
+            return
+        coded = encode_blocks(blocks)
+        model = coded[0][1].packed()
+        self.size += self.stream.write(GROUP.pack(len(blocks), len(model)) + model)
+        for block, (words, _) in zip(blocks, coded):
             crc = zlib.crc32(block.astype("<u4").tobytes())
-            self.size += self.stream.write(HEAD.pack(len(block), len(words), len(plain), crc))
-            self.size += self.stream.write(words.astype("<u2").tobytes() + plain.tobytes())
+            self.size += self.stream.write(HEAD.pack(len(block), len(words), crc) + words.astype("<u2").tobytes())
 
     def close(self) -> None:
         self._write(self.waiting)
@@ -83,9 +90,11 @@ def read_token_file(name: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
         def groups() -> Iterator[np.ndarray]:
             while stream.tell() < table_at:
                 coded, sizes, crcs = [], [], []
-                while stream.tell() < table_at and len(coded) < ABREAST:
-                    ids, words, plain, crc = HEAD.unpack(stream.read(HEAD.size))
-                    coded.append((np.frombuffer(stream.read(2 * words), "<u2"), np.frombuffer(stream.read(plain), np.uint8)))
+                number, length = GROUP.unpack(stream.read(GROUP.size))
+                model = Model.unpacked(stream.read(length))
+                for _ in range(number):
+                    ids, words, crc = HEAD.unpack(stream.read(HEAD.size))
+                    coded.append((np.frombuffer(stream.read(2 * words), "<u2"), model))
                     sizes.append(ids)
                     crcs.append(crc)
                 blocks = [block.astype("<u4") for block in decode_blocks(coded, sizes)]
@@ -102,6 +111,16 @@ def read_token_file(name: str) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
             waiting = waiting[due:]
 
 
+@lru_cache(maxsize=1)
+def known_words(tokenizer: str) -> WordIds:
+    """Ids of words by the tokenizer, remembered from one task of a Python worker to the next."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    model = Tokenizer.from_str(tokenizer)
+    return WordIds(lambda words: [x.ids for x in model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)])
+
+
 def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end: int = END) -> DataFrame:
     """Encode ``documents`` (doc_id, text) with the tokenizer whose JSON is given; the files, in order.
 
@@ -110,13 +129,7 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end: in
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(shared.value)
-        known = WordIds(
-            lambda words: [x.ids for x in model.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
-        )
+        known = known_words(shared.value)
         part = TaskContext.get().partitionId()
         name, count, total = f"{folder}/tokens-{part:06d}.bin", 0, 0
         with new_file(name) as stream:

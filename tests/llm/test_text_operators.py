@@ -6,15 +6,17 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from sharewise.llm.id_coder import decode_blocks, encode_blocks
 from sharewise.llm.language_model import score_documents
 from sharewise.llm.sentence_pieces import decode_pieces, encode_pieces, load_pieces, model_path
+from sharewise.llm.shared_files import new_file
 from sharewise.llm.sharding import place
 from sharewise.llm.site_lines import drop_site_lines
 from sharewise.llm.tables import new_folder
-from sharewise.llm.token_files import read_token_files, write_token_files
+from sharewise.llm.token_files import TokenFileWriter, read_token_file, read_token_files, write_token_files
 from tests.llm.conftest import TEXTS
 
 
@@ -117,6 +119,17 @@ def test_blocks_of_ids_round_trip():
     assert len(coded[3][0]) < 20  # a pattern costs almost nothing
 
 
+def test_token_files_code_whole_ids(tmp_path):
+    ids = np.random.default_rng(1).choice([5, 77, 130, 40_201], 4_300_000)  # more than one group of blocks
+    name = f"file:{tmp_path}/tokens.bin"
+    with new_file(name) as stream:
+        writer = TokenFileWriter(stream)
+        writer.add(ids, pa.array([1, 2]), np.array([7, len(ids) - 7]))
+        writer.close()
+    assert os.path.getsize(tmp_path / "tokens.bin") < 3 / 8 * len(ids)
+    assert np.array_equal(np.concatenate([part for _, part in read_token_file(name)]), ids)
+
+
 def test_token_files_hold_what_the_tokenizer_gives(spark, documents, no_documents):
     from tokenizers import Tokenizer
 

Spelling corrections: leave out codes that nothing can correct first

Symptom: spelling_corrections shuffled 402 MB and read back 487 MB for 0.05 GB of input.
Evidence: every distinct value went through five shuffles, though nearly all were codes whose digits no other value of the feature has. Only values with the same digits can correct each other.
Fix: count values by their digits first. Only those that share their digits with another value are normalized, compared and joined. The table of shared digits is saved, so Spark broadcasts it only below its own size limit and joins by shuffling above it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1750 -> 567 s, shuffle 4.15 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 68 -> 26 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9600 -> 2184 s, shuffle 25.82 -> 4.50 GB, spill 0.00 -> 0.00 GB, read 2.14 -> 2.14 GB, longest task 114 -> 32 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1763 -> 522 s, shuffle 4.16 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 71 -> 20 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -3,8 +3,8 @@
 Values are compared in normalized form (Unicode form, blanks and case folded).
 Forms one character apart are found through an index of forms with one character
 deleted (of halves, for long forms), not by comparing all values.  Only frequent values are indexed as possible
-corrections, and only values with the same digits can match, so nearly unique
-codes drop out before anything is generated.
+corrections.  Only values with the same digits can match, so codes whose digits no
+other value has drop out before anything is normalized, compared or joined.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sharewise.functions.normalize import normalized
 from sharewise.jobs.tables import FEATURE_TABLE, read_table, typed_features
-from sharewise.operators.checkpoints import materialize
+from sharewise.operators.checkpoints import materialize, saved
 from sharewise.operators.totals import NAME, VALUE, long_form
 
 #: How many times more rows a value needs to correct one that is spelt otherwise.
@@ -57,14 +57,26 @@ def _keys(form: Column, correction: bool) -> Column:
     return F.array_distinct(F.concat(short, F.when(F.length(form) >= LONG, _half_keys(form, correction)).otherwise(none)))
 
 
+def with_shared_digits(counts: DataFrame) -> DataFrame:
+    """``counts`` with their ``digits``, without values whose digits no other value of the feature has.
+
+    A value has the same digits as its normalized form, so these are values that nothing can correct.
+    """
+    values = materialize(counts.withColumn("digits", F.regexp_replace(VALUE, "[^0-9]", "")))
+    shared = values.groupBy(NAME, "digits").agg(F.count(F.lit(1)).alias("values")).where(F.col("values") > 1)
+    # Saved, so that Spark knows its size before it plans the join: values are shuffled only if it is large.
+    return values.join(saved(shared.select(NAME, "digits"), "shared-digits"), [NAME, "digits"], "left_semi")
+
+
 def suggested_values(counts: DataFrame, times: int = TIMES) -> DataFrame:
     """``Feature_Name, Feature_Value, Suggested_Value, Value_Rows, Suggested_Rows``.
 
     ``counts`` has each value once with its ``rows``.  Values that are null or
     become empty take no part.
     """
-    form, digits = F.col("form"), F.regexp_replace("form", "[^0-9]", "")
-    values = materialize(counts.withColumn("form", normalized(F.col(VALUE))).where("form is not null").withColumn("digits", digits))
+    form = F.col("form")
+    # Filtered only once saved: Spark would move the filter, and with it the normalizing, to before the join.
+    values = materialize(with_shared_digits(counts).withColumn("form", normalized(F.col(VALUE)))).where("form is not null")
     rank = F.struct((-F.col("rows")).alias("less"), F.col(VALUE).alias("value"))
     tops = values.groupBy(NAME, "digits", "form").agg(F.min(rank).alias("top"))
 

@@ -11,7 +11,7 @@ from itertools import combinations
 
 from sharewise.jobs.active_ids import add_changes, trailing_ids
 from sharewise.jobs.combinations import candidate_sets, count_candidates, frequent_combinations
-from sharewise.jobs.corrections import suggested_values
+from sharewise.jobs.corrections import suggested_values, with_shared_digits
 from sharewise.jobs.senders import deliveries_with_notes
 from sharewise.operators.distinct import estimated_ids, id_hash, smallest_hashes
 from pyspark.sql import functions as F
@@ -50,6 +50,16 @@ def test_corrections_equal_comparing_all_values(spark):
     assert {tuple(r) for r in found} == expected and len(found) == len(expected) > 20
 
 
+def test_only_values_with_shared_digits_are_compared(spark):
+    rows = [("A", "FA-1", 1), ("A", "FA-12", 90), ("A", "FA-2", 7), ("A", "fa 1", 40), ("B", "FA-2", 1), ("B", "store", 2), ("B", "Store ", 2), ("B", " ", 9)]
+    odd = [("A", None, 30), ("B", None, 4), (None, "store", 1), (None, "Store", 50)]
+    counts = spark.createDataFrame(rows + odd, "Feature_Name string, Feature_Value string, rows long")
+    compared = {(r.Feature_Name, r.Feature_Value) for r in with_shared_digits(counts).collect()}
+    assert compared == {("A", "FA-1"), ("A", "fa 1"), ("B", "store"), ("B", "Store "), ("B", " ")}
+    assert {tuple(r) for r in suggested_values(counts).collect()} == {("A", "FA-1", "fa 1", 1, 40), ("B", "store", "Store ", 2, 2)}
+    assert suggested_values(counts.limit(0)).count() == 0
+
+
 def test_combinations_equal_counting_all(spark):
     pick = random.Random(7)
     rows = [(pick.choice("aab"), pick.choice(["x", None, "y"]), pick.choice("pqrst"), str(i)) for i in range(120)]

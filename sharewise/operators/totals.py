Feature totals: hold no long value beside every id

Symptom: report_invariants spills to disk. On 3.6 million rows with a 2 GB heap and four cores it spilled 193 MB to disk, all of it while totalling the features.
Evidence: distinct ids were found by grouping on value and id, so a feature of long texts kept its text once for every id. The near-unique codes of other features went through the same tasks and were grouped and shuffled twice.
Fix: in wide tables, features that count distinct ids are totalled apart from the others. Values of 32 bytes or more are replaced by their SHA-256 digest while the ids are told apart. Sums and counts take one grouping. This reads the id and these features' columns again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1659 -> 1521 s, shuffle 2.95 -> 2.31 GB, spill 0.92 -> 0.00 GB, read 0.81 -> 0.94 GB, longest task 45 -> 19 s, peak JVM execution memory of a task 885 -> 537 MB; at 6 GB of input CPU 8613 -> 7338 s, shuffle 16.73 -> 14.18 GB, spill 7.23 -> 1.54 GB, read 4.77 -> 5.51 GB, longest task 68 -> 29 s, peak JVM execution memory of a task 1342 -> 1342 MB; with hot keys, at 1 GB of input CPU 1763 -> 1347 s, shuffle 2.97 -> 2.20 GB, spill 1.00 -> 0.00 GB, read 0.80 -> 0.92 GB, longest task 50 -> 17 s, peak JVM execution memory of a task 885 -> 537 MB.

@@ -1,4 +1,4 @@
-"""Totals of every feature value under its feature's rule, in one scan.
+"""Totals of every feature value under its feature's rule.
 
 The wide input (an id, feature columns, a measure) is unpivoted into
 ``(Feature_Name, Feature_Value, id, measure)`` rows (an ``Expand`` inside the
@@ -8,18 +8,25 @@ aggregation before the shuffle absorbs hot values.
 Distinct-id features are totalled in two steps so no aggregate ever holds a
 set of ids: first group by ``(feature, value, id)`` - which removes repeated
 ids and spreads a hot value over many tasks by id - then count the surviving
-ids per value.  Sum and count features ride along the same two steps with a
-null id, so the first step already reduces them to one row per value.
+ids per value.
+
+In a wide table these features are totalled apart from the others, with a short
+key in place of long values, so that a task does not hold a long text once for
+every id.  Long rows that are already there, and tables with outer keys, often
+come out of joins: they are read once, and their sum and count features ride
+along the same two steps with a null id.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
+from sharewise.operators.joins import attach
 from sharewise.operators.rules import COUNT, COUNT_DISTINCT, SUM, Rule, check_rules
 
 NAME = "Feature_Name"
@@ -73,8 +80,29 @@ def feature_totals(
     if customs:
         return _custom_totals(df, rules, features, id_col, measure, by)
 
-    long = long_form(df, features, carry=[*by, id_col, measure])
-    return long_totals(long, {f: rules[f] for f in features}, id_col=id_col, measure=measure, by=by)
+    distinct = [] if by else [f for f in features if rules[f] == COUNT_DISTINCT]
+    others = {f: rules[f] for f in features if f not in distinct}
+    parts = []
+    if others:
+        long = long_form(df, list(others), carry=[*by, id_col, measure])
+        parts.append(long_totals(long, others, id_col=id_col, measure=measure, by=by))
+    if distinct:
+        parts.append(_distinct_id_totals(long_form(df, distinct, carry=[id_col]), id_col))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _short_key(value: Column) -> Column:
+    """Bytes that stand for a value: its own if fewer than 32, else their SHA-256 digest, which has 32."""
+    return F.when(F.octet_length(value) < 32, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
+
+
+def _distinct_id_totals(long: DataFrame, id_col: str) -> DataFrame:
+    """``Feature_Name, Feature_Value, Total``: the distinct non-null ids of each value."""
+    values = long.select(NAME, VALUE).distinct()
+    ids = long.where(F.col(id_col).isNotNull()).select(NAME, _short_key(F.col(VALUE)).alias("_key"), id_col)
+    counts = ids.distinct().groupBy(NAME, "_key").agg(F.count(F.lit(1)).alias("Total"))
+    totals = attach(values.withColumn("_key", _short_key(F.col(VALUE))), counts, [NAME, "_key"], bounded=False, how="left")
+    return totals.select(NAME, VALUE, F.coalesce("Total", F.lit(0).cast("bigint")).alias("Total"))
 
 
 def long_totals(

Normalized report: normalize each value once, not once for every id

Symptom: normalized_value_distribution spills to disk. On 3.6 million rows with a 2 GB heap and four cores it spilled 363 MB to disk, all of it while totalling the features.
Evidence: values were normalized after grouping by value and id, so the long texts of a feature that counts distinct ids were held, shuffled and normalized once for every id. All features went through three groupings.
Fix: feature totals take the normalizing function themselves. Distinct values are normalized once and saved; ids are joined to short keys of the results. Spark broadcasts the saved table only below its own size limit. Sums and counts take two groupings. The table is read three times instead of once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1664 -> 1274 s, shuffle 7.53 -> 2.23 GB, spill 0.92 -> 0.00 GB, read 0.45 -> 0.58 GB, longest task 51 -> 23 s, peak JVM execution memory of a task 940 -> 805 MB; at 6 GB of input CPU 9118 -> 5856 s, shuffle 44.09 -> 13.79 GB, spill 5.69 -> 0.00 GB, read 2.64 -> 3.38 GB, longest task 87 -> 30 s, peak JVM execution memory of a task 1192 -> 839 MB; with hot keys, at 1 GB of input CPU 1873 -> 1239 s, shuffle 7.31 -> 2.13 GB, spill 1.00 -> 0.00 GB, read 0.44 -> 0.57 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 1074 -> 805 MB.

@@ -29,7 +29,7 @@ from sharewise.operators.checkpoints import checkpoint_dir, materialize
 from sharewise.operators.cross_tables import balanced_shares
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import COUNT, SHIPPED_RULES, SUM, check_rules, sql_rules
-from sharewise.operators.totals import NAME, VALUE, feature_totals, long_form, long_totals
+from sharewise.operators.totals import NAME, VALUE, feature_totals, long_form
 from sharewise.plans.distribution import REPORT_COLUMNS, feature_distribution
 from sharewise.plans.sql import (
     feature_distribution_sql,
@@ -423,8 +423,7 @@ def top_values(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 def normalized_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship report after folding case, surrounding blanks and Unicode form."""
     df, features, rules = _rows_and_rules(spark, data_dir)
-    long = long_form(df, features, carry=["Id", "N"])
-    totals = long_totals(long, {f: rules[f] for f in features}, fold=normalized)
+    totals = feature_totals(df, rules, features, fold=normalized)
     return apportion(totals, [NAME], [VALUE], bounded_groups=True)
 
 

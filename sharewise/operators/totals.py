@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, DataType, DecimalType, IntegerType, LongType, ShortType
 
+from sharewise.operators.checkpoints import saved
 from sharewise.operators.joins import attach
 from sharewise.operators.rules import COUNT, COUNT_DISTINCT, SUM, Rule, check_rules
 
@@ -61,12 +62,14 @@ def feature_totals(
     id_col: str = "Id",
     measure: str = "N",
     by: Sequence[str] = (),
+    fold: Callable[[Column], Column] | None = None,
 ) -> DataFrame:
     """``by..., Feature_Name, Feature_Value, Total``: one row per feature value.
 
     Every feature is grouped on its own; a null value is one group and values
     compare exactly.  ``by`` adds outer grouping keys (for example the source
-    file), so each key gets its own report.
+    file), so each key gets its own report.  ``fold`` turns values into the form
+    that they are reported in (named rules only).
     """
     by = list(by)
     if features is None:
@@ -78,6 +81,8 @@ def feature_totals(
 
     customs = {f: r for f, r in rules.items() if f in features and isinstance(r, Column)}
     if customs:
+        if fold is not None:
+            raise ValueError("values can't be folded under rules that are aggregate columns")
         return _custom_totals(df, rules, features, id_col, measure, by)
 
     distinct = [] if by else [f for f in features if rules[f] == COUNT_DISTINCT]
@@ -85,9 +90,9 @@ def feature_totals(
     parts = []
     if others:
         long = long_form(df, list(others), carry=[*by, id_col, measure])
-        parts.append(long_totals(long, others, id_col=id_col, measure=measure, by=by))
+        parts.append(long_totals(long, others, id_col=id_col, measure=measure, by=by, fold=fold))
     if distinct:
-        parts.append(_distinct_id_totals(long_form(df, distinct, carry=[id_col]), id_col))
+        parts.append(_distinct_id_totals(long_form(df, distinct, carry=[id_col]), id_col, fold))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -96,10 +101,16 @@ def _short_key(value: Column) -> Column:
     return F.when(F.octet_length(value) < 32, value.cast("binary")).otherwise(F.unhex(F.sha2(value, 256)))
 
 
-def _distinct_id_totals(long: DataFrame, id_col: str) -> DataFrame:
+def _distinct_id_totals(long: DataFrame, id_col: str, fold: Callable[[Column], Column] | None) -> DataFrame:
     """``Feature_Name, Feature_Value, Total``: the distinct non-null ids of each value."""
     values = long.select(NAME, VALUE).distinct()
     ids = long.where(F.col(id_col).isNotNull()).select(NAME, _short_key(F.col(VALUE)).alias("_key"), id_col)
+    if fold is not None:
+        # Saved, so that Spark knows its size before it plans the join: ids are shuffled for it only if it is large.
+        forms = saved(values.select(NAME, _short_key(F.col(VALUE)).alias("_key"), fold(F.col(VALUE)).alias(VALUE)), "value-forms")
+        ids = attach(ids, forms.withColumn("_form", _short_key(F.col(VALUE))).drop(VALUE), [NAME, "_key"], bounded=False)
+        ids = ids.select(NAME, F.col("_form").alias("_key"), id_col)
+        values = forms.select(NAME, VALUE).distinct()
     counts = ids.distinct().groupBy(NAME, "_key").agg(F.count(F.lit(1)).alias("Total"))
     totals = attach(values.withColumn("_key", _short_key(F.col(VALUE))), counts, [NAME, "_key"], bounded=False, how="left")
     return totals.select(NAME, VALUE, F.coalesce("Total", F.lit(0).cast("bigint")).alias("Total"))
@@ -132,10 +143,14 @@ def long_totals(
     name = F.col(NAME)
     missing = F.raise_error(F.concat(F.lit("no rule for feature "), name))
 
-    if not distinct and fold is None:
+    if not distinct:
         agg = long.groupBy(*keys).agg(
             F.sum(measure).alias("_sum"), F.count(id_col).alias("_count")
         )
+        if fold is not None:
+            agg = agg.withColumn(VALUE, fold(F.col(VALUE))).groupBy(*keys).agg(
+                F.sum("_sum").alias("_sum"), F.sum("_count").alias("_count")
+            )
         total = (
             F.when(name.isin(sums), F.col("_sum"))
             .when(name.isin(counts), F.col("_count"))

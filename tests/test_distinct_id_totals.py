@@ -4,6 +4,9 @@ import random
 import re
 from collections import defaultdict
 
+import pytest
+
+from sharewise.functions.normalize import normalized
 from sharewise.operators.totals import feature_totals
 
 RULES = {"Feature_A": "sum", "Feature_B": "count_distinct", "Feature_C": "count_distinct"}
@@ -48,3 +51,15 @@ def test_no_aggregate_holds_values_with_ids(spark):
     plan = feature_totals(table(spark, 1)[1], RULES)._jdf.queryExecution().optimizedPlan().toString()
     with_ids = [keys for keys in re.findall(r"Aggregate \[([^\]]*)\]", plan) if re.search(r"\b_?[Ii]d#", keys)]
     assert with_ids and not any("Feature_Value#" in keys for keys in with_ids)
+
+
+@pytest.mark.parametrize("largest", ["10m", "-1"], ids=["broadcast", "shuffled"])
+def test_distinct_ids_of_folded_values(spark, largest):
+    rows, df = table(spark)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", largest)
+    try:
+        found = totals(feature_totals(df, RULES, fold=normalized))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert found == expected(rows, lambda value: value and (value.strip().lower() or None) or None)
